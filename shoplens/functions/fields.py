@@ -30,7 +30,8 @@ def split_fields(value: Column, sep: str) -> Column:
     later fields are not shifted.
     """
     escaped = re.escape(sep)
-    return F.split(F.regexp_replace(value, f"(?:{escaped})+\\z", ""), escaped)
+    stripped = F.when(value.endswith(sep), F.regexp_replace(value, f"(?:{escaped})+\\z", ""))
+    return F.split(stripped.otherwise(value), escaped)
 
 
 def field_count(parts: Column) -> Column:

@@ -99,12 +99,25 @@ def parse_login(lines: DataFrame) -> DataFrame:
          .alias("reason"))
 
 
+def _keep(parsed: DataFrame, columns: list[str], parsed_ok: bool) -> DataFrame:
+    """Rows whose ``reason`` is (or is not) NULL, projected to ``columns``.
+
+    The choice is made inside a generator rather than by a ``where``: a
+    filter on ``reason`` would be pushed below the parsing projection with
+    the whole parse inlined into its condition, so every line would be
+    parsed twice.
+    """
+    row = F.struct(*dict.fromkeys([*columns, "reason"]))
+    keep = (lambda r: r["reason"].isNull()) if parsed_ok else (lambda r: r["reason"].isNotNull())
+    return parsed.select(F.inline(F.filter(F.array(row), keep))).select(*columns)
+
+
 def _accepted(parsed: DataFrame, columns: list[str]) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select(*columns)
+    return _keep(parsed, columns, True)
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return _keep(parsed, REJECT_COLUMNS, False)
 
 
 def behavior_events(lines: DataFrame) -> DataFrame:
