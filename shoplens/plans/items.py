@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.reports import item_report
 from shoplens.operators.lateness import late_rows
+from shoplens.operators.sketches import approx_top_n_per_window
 from shoplens.operators.windows import rank_in_window, sliding_counts, top_n_per_window
 from shoplens.plans.ingest import BEHAVIOR_EVENTS_SQL, PAGE_VIEWS_SQL
 from shoplens.sources.lines import behavior_events, page_views
@@ -58,6 +59,16 @@ def hot_items_report(spark: SparkSession, root: str) -> DataFrame:
     return item_report(hot_items(spark, root))
 
 
+def approx_hot_items(spark: SparkSession, root: str, capacity: int = 1000) -> DataFrame:
+    """Top 3 items per window by estimated views, with bounded state per window.
+
+    Each estimate exceeds the true count by at most 1/(capacity+1) of the
+    window's page views.
+    """
+    return approx_top_n_per_window(_views(spark, root), "item_id", ITEM_TOP_N, ITEM_WINDOW,
+                                   ITEM_SLIDE, capacity)
+
+
 def late_behavior_rows(spark: SparkSession, root: str) -> DataFrame:
     """Page views arriving after one of their windows closed under the 1 s allowance."""
     lines = read_table(spark, root, "behavior_log").select("seq", "value")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.reports import url_report
 from shoplens.operators.lateness import late_rows
+from shoplens.operators.sketches import approx_top_n_per_window
 from shoplens.operators.windows import rank_in_window, sliding_counts, top_n_per_window
 from shoplens.plans.ingest import ACCESS_EVENTS_SQL
 from shoplens.sources.lines import access_events
@@ -57,6 +58,16 @@ def hot_urls_report(spark: SparkSession, root: str) -> DataFrame:
     return url_report(hot_urls(spark, root))
 
 
+def approx_hot_urls(spark: SparkSession, root: str, capacity: int = 1000) -> DataFrame:
+    """Top 5 URLs per window by estimated hits, with bounded state per window.
+
+    Each estimate exceeds the true count by at most 1/(capacity+1) of the
+    window's hits.
+    """
+    return approx_top_n_per_window(_hits(spark, root), "url", URL_TOP_N, URL_WINDOW, URL_SLIDE,
+                                   capacity)
+
+
 def late_access_log_rows(spark: SparkSession, root: str) -> DataFrame:
     """Requests arriving after one of their windows closed under the 60 s allowance."""
     events = _hits(spark, root).select("seq", "url", "event_time")
