@@ -112,42 +112,42 @@ def _keep(parsed: DataFrame, columns: list[str], parsed_ok: bool) -> DataFrame:
     return parsed.select(F.inline(F.filter(F.array(row), keep))).select(*columns)
 
 
-def _accepted(parsed: DataFrame, columns: list[str]) -> DataFrame:
+def accepted_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
     return _keep(parsed, columns, True)
 
 
-def _rejected(parsed: DataFrame) -> DataFrame:
+def rejected_rows(parsed: DataFrame) -> DataFrame:
     return _keep(parsed, REJECT_COLUMNS, False)
 
 
 def behavior_events(lines: DataFrame) -> DataFrame:
     """Typed behaviour events from the lines that parse."""
-    return _accepted(parse_behavior(lines), BEHAVIOR_COLUMNS)
+    return accepted_rows(parse_behavior(lines), BEHAVIOR_COLUMNS)
 
 
 def behavior_rejects(lines: DataFrame) -> DataFrame:
     """Behaviour lines that do not parse, unchanged, with the reason."""
-    return _rejected(parse_behavior(lines))
+    return rejected_rows(parse_behavior(lines))
 
 
 def access_events(lines: DataFrame) -> DataFrame:
     """Typed request events from the access-log lines that parse."""
-    return _accepted(parse_access_log(lines), ACCESS_COLUMNS)
+    return accepted_rows(parse_access_log(lines), ACCESS_COLUMNS)
 
 
 def access_rejects(lines: DataFrame) -> DataFrame:
     """Access-log lines that do not parse, unchanged, with the reason."""
-    return _rejected(parse_access_log(lines))
+    return rejected_rows(parse_access_log(lines))
 
 
 def login_events(lines: DataFrame) -> DataFrame:
     """Typed login attempts from the lines that parse."""
-    return _accepted(parse_login(lines), LOGIN_COLUMNS)
+    return accepted_rows(parse_login(lines), LOGIN_COLUMNS)
 
 
 def login_rejects(lines: DataFrame) -> DataFrame:
     """Login lines that do not parse, unchanged, with the reason."""
-    return _rejected(parse_login(lines))
+    return rejected_rows(parse_login(lines))
 
 
 def page_views(events: DataFrame) -> DataFrame:
