@@ -32,17 +32,21 @@ def default_bucket(within: int) -> int:
 
 def _bucketed(rows: DataFrame, time_col: str, bucket: int, within: int,
               ghost_rows: Column | None = None) -> DataFrame:
-    """``rows`` with ``_bucket`` and ``_ghost``, plus ghost copies in the previous bucket."""
+    """``rows`` with ``_bucket`` and ``_ghost``, plus ghost copies in the previous bucket.
+
+    Both copies come from one pass over the input (a generator), not a union.
+    """
     b = F.lit(bucket).cast("bigint")
     t = F.col(time_col)
     start = t - F.pmod(t, b)
-    real = rows.withColumn("_bucket", start).withColumn("_ghost", F.lit(False))
     near_start = (t - start) < F.lit(within)
     if ghost_rows is not None:
         near_start = near_start & ghost_rows
-    ghosts = (rows.where(near_start)
-              .withColumn("_bucket", start - b).withColumn("_ghost", F.lit(True)))
-    return real.unionByName(ghosts)
+    copies = F.filter(F.array(
+        F.struct(start.alias("_bucket"), F.lit(False).alias("_ghost"), F.lit(True).alias("_ok")),
+        F.struct((start - b).alias("_bucket"), F.lit(True).alias("_ghost"),
+                 near_start.alias("_ok"))), lambda c: c["_ok"])
+    return rows.select("*", F.inline(copies)).drop("_ok")
 
 
 def consecutive_pairs(events: DataFrame, key: str, first: Column, second: Column,

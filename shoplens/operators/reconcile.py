@@ -9,8 +9,8 @@ row left over is ``superseded`` when the next row of its id is on the same
 side within the tolerance (a newer event replaced it before it could
 match), else ``unmatched_payment`` or ``unmatched_receipt``.
 
-The batch plan is one shuffle by transaction id followed by ordered window
-functions; no pairs are enumerated.  :func:`pairs_within` is the plain
+The batch plan is one shuffle by transaction id and time bucket followed by
+ordered window functions; no pairs are enumerated.  :func:`pairs_within` is the plain
 time-bounded join for callers who declare ids unique.
 """
 
@@ -58,38 +58,11 @@ def _side_columns(prefix: str, side: Column, seq: Column, t: Column, order_id: C
     }
 
 
-def reconcile(payments: DataFrame, receipts: DataFrame, tolerance: int = 3) -> DataFrame:
-    """Reconcile payments with receipts; one row per pair or leftover event.
-
-    ``payments``: ``seq, order_id, event_type, tx_id, event_time`` rows that
-    carry a transaction id.  ``receipts``: ``seq, tx_id, pay_channel,
-    event_time``; receipts without an id are ``unmatched_receipt``.
-    Returns :data:`RESULT_COLUMNS`; every input row appears exactly once.
-    """
-    rows = _sequence_rows(payments, receipts)
-    order = Window.partitionBy("tx_id").orderBy("_t", "_side", "_seq")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tol = F.lit(tolerance)
-
-    linked = (F.lag("_side").over(order) != F.col("_side")) & \
-             ((F.col("_t") - F.lag("_t").over(order)) <= tol)
-    step1 = rows.withColumn("_linked", F.coalesce(linked, F.lit(False)))
-    rn = F.row_number().over(order)
-    step2 = step1.select(
-        "*", rn.alias("_rn"),
-        F.lead("_side").over(order).alias("_n_side"), F.lead("_t").over(order).alias("_n_t"),
-        F.lead("_seq").over(order).alias("_n_seq"),
-        F.lead("order_id").over(order).alias("_n_order_id"),
-        F.lead("event_type").over(order).alias("_n_event_type"),
-        F.lead("pay_channel").over(order).alias("_n_pay_channel"))
-    step3 = step2.withColumn(
-        "_pos", F.col("_rn") - F.max(F.when(~F.col("_linked"), F.col("_rn"))).over(running))
-
+def _pairs_and_leftovers(step: DataFrame, tol: Column) -> DataFrame:
+    """Result rows from sequenced rows carrying ``_pos`` and the next row's fields."""
     next_close = (F.col("_n_t") - F.col("_t")) <= tol
     pairs_next = F.col("_n_side").isNotNull() & (F.col("_n_side") != F.col("_side")) & next_close
-    even = F.pmod(F.col("_pos"), F.lit(2)) == 0
-    heads = step3.where(even)
-
+    heads = step.where(F.pmod(F.col("_pos"), F.lit(2)) == 0)
     mine = _side_columns("_a_", F.col("_side"), F.col("_seq"), F.col("_t"), F.col("order_id"),
                          F.col("event_type"), F.col("pay_channel"))
     theirs = _side_columns("_b_", F.col("_n_side"), F.col("_n_seq"), F.col("_n_t"),
@@ -103,7 +76,90 @@ def reconcile(payments: DataFrame, receipts: DataFrame, tolerance: int = 3) -> D
     for name in RESULT_COLUMNS[2:]:
         a, b = mine[f"_a_{name}"], theirs[f"_b_{name}"]
         out.append(F.when(pairs_next, F.coalesce(a, b)).otherwise(a).alias(name))
-    sequenced = heads.select(*out)
+    return heads.select(*out)
+
+
+_NEXT = ["_side", "_t", "_seq", "order_id", "event_type", "pay_channel"]
+
+
+def reconcile(payments: DataFrame, receipts: DataFrame, tolerance: int = 3,
+              bucket: int = 600) -> DataFrame:
+    """Reconcile payments with receipts; one row per pair or leftover event.
+
+    ``payments``: ``seq, order_id, event_type, tx_id, event_time`` rows that
+    carry a transaction id.  ``receipts``: ``seq, tx_id, pay_channel,
+    event_time``; receipts without an id are ``unmatched_receipt``.
+    Returns :data:`RESULT_COLUMNS`; every input row appears exactly once.
+
+    Rows are partitioned by transaction id *and* ``bucket``-second time
+    bucket, so an id holding a large share of the events is spread over
+    many tasks.  Rows within ``tolerance`` of a bucket edge are copied into
+    the neighbouring bucket as ghosts, which gives every row its true
+    previous and next row.  What a bucket cannot see by itself -- how long
+    a run of linked rows that started in an earlier bucket already is -- is
+    carried over from a per-bucket summary, and only for the few runs that
+    cross a bucket edge.
+    """
+    if bucket <= tolerance:
+        raise ValueError("bucket must be longer than the tolerance")
+    tol = F.lit(tolerance)
+    width = F.lit(bucket).cast("bigint")
+    rows = _sequence_rows(payments, receipts)
+    start = F.col("_t") - F.pmod(F.col("_t"), width)
+    # Each row lands in its own bucket (_g = 0).  Rows near a bucket end are
+    # also the previous rows of the next bucket's first rows (_g = -1); rows
+    # near a bucket start are also the next rows of the previous bucket's
+    # last rows (_g = 1).  One pass over the input makes all copies.
+    copies = F.filter(F.array(
+        F.struct(start.alias("_b"), F.lit(0).alias("_g"), F.lit(True).alias("_ok")),
+        F.struct((start + width).alias("_b"), F.lit(-1).alias("_g"),
+                 (F.col("_t") >= start + width - tol).alias("_ok")),
+        F.struct((start - width).alias("_b"), F.lit(1).alias("_g"),
+                 ((F.col("_t") - start) <= tol).alias("_ok"))), lambda c: c["_ok"])
+    spread = rows.select("*", F.inline(copies)).drop("_ok")
+
+    order = Window.partitionBy("tx_id", "_b").orderBy("_t", "_side", "_seq")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    linked = (F.lag("_side").over(order) != F.col("_side")) & \
+             ((F.col("_t") - F.lag("_t").over(order)) <= tol)
+    step1 = spread.withColumn("_linked", F.coalesce(linked, F.lit(False)))
+    is_real = F.col("_g") == 0
+    local_rn = F.sum(is_real.cast("int")).over(running)
+    nexts = [F.lead(c).over(order).alias(f"_n_{c.lstrip('_')}") for c in _NEXT]
+    step2 = step1.select("*", local_rn.alias("_rn"), *nexts)
+    start_rn = F.max(F.when(is_real & ~F.col("_linked"), F.col("_rn"))).over(running)
+    step3 = step2.withColumn("_start", start_rn).where(is_real)
+
+    settled = step3.where(F.col("_start").isNotNull()).withColumn(
+        "_pos", F.col("_rn") - F.col("_start"))
+
+    # Runs crossing a bucket edge: the length of the run open at the end of
+    # each bucket, chained through the buckets a run spans.
+    summary = step3.groupBy("tx_id", "_b").agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        F.max(F.when(~F.col("_linked"), F.col("_rn"))).alias("_last_start"),
+        F.min_by("_linked", "_rn").alias("_first_linked"),
+        F.max("_t").alias("_max_t"))
+    edge = summary.where(F.col("_first_linked")
+                         | (F.col("_max_t") >= F.col("_b") + width - tol))
+    by_tx = Window.partitionBy("tx_id").orderBy("_b")
+    has_start = F.col("_last_start").isNotNull()
+    edge = edge.withColumn("_grp", F.sum(has_start.cast("int")).over(
+        by_tx.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    in_grp = Window.partitionBy("tx_id", "_grp").orderBy("_b").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    tail = F.col("_cnt") - F.col("_last_start") + F.lit(1)
+    base = F.first(F.when(has_start, tail), ignorenulls=True).over(in_grp)
+    grown = F.sum(F.when(~has_start, F.col("_cnt")).otherwise(F.lit(0))).over(in_grp)
+    edge = edge.withColumn("_out_len", F.when(has_start, tail).otherwise(base + grown))
+    carry = edge.select("tx_id", "_b", "_first_linked",
+                        F.lag("_out_len").over(by_tx).alias("_carry")).where("_first_linked")
+
+    continued = (step3.where(F.col("_start").isNull())
+                 .join(carry.select("tx_id", "_b", "_carry"), ["tx_id", "_b"])
+                 .withColumn("_pos", F.col("_carry") + F.col("_rn") - F.lit(1))
+                 .drop("_carry"))
+    sequenced = _pairs_and_leftovers(settled.unionByName(continued), tol)
     return sequenced.unionByName(_receipts_without_id(receipts))
 
 

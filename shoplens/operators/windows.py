@@ -7,11 +7,11 @@ events with ``e - size <= t < e``; each event therefore lies in
 
 Rather than copying every event into each of its windows (Spark's
 ``F.window`` expands the raw rows), events are first counted per key and
-*pane* (the slide-long slice they fall in).  Only these partial counts are
-copied into the windows and summed.  The pane step runs a map-side partial
-aggregation, so a key that holds a large share of all events -- one hot item
-or URL -- reaches the shuffle as one row per pane and task, not as its raw
-rows.
+*pane* (the slide-long slice they fall in).  The pane step runs a map-side
+partial aggregation, so a key that holds a large share of all events -- one
+hot item or URL -- reaches the shuffle as one row per pane and task, not as
+its raw rows.  Window counts are then derived from the pane counts without
+a second aggregation (see :func:`sliding_counts`).
 """
 
 from __future__ import annotations
@@ -55,14 +55,38 @@ def sliding_counts(events: DataFrame, key: str | Sequence[str], time_col: str =
 
     Returns ``key..., window_end, <count_col>``.  ``size`` must be a
     multiple of ``slide``.  Windows without events give no rows.
+
+    A pane starting at ``p`` counts in the windows ending at ``p + slide``
+    through ``p + size``.  So per key the window count only changes at
+    ``p + slide`` (the pane's events enter) and ``p + size + slide`` (they
+    leave).  The plan turns each pane into these two change points, takes
+    a running sum over each key's change points in time order, and expands
+    every stretch of constant, non-zero count into its window ends.  Only
+    two rows per pane are shuffled, and the windows are produced by a
+    generator after the last shuffle, instead of copying every pane into
+    ``size / slide`` windows and aggregating them again.  A key's change
+    points number at most two per pane, however many events it has.
     """
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
     keys = _keys(key)
+    step = F.lit(slide).cast("bigint")
+    length = F.lit(size).cast("bigint")
     panes = pane_counts(events, keys, time_col, slide)
-    spread = panes.select(*keys, F.explode(window_ends(F.col("pane"), size, slide))
-                          .alias("window_end"), "n")
-    return spread.groupBy(*keys, "window_end").agg(F.sum("n").alias(count_col))
+    changes = panes.select(*keys, F.inline(F.array(
+        F.struct((F.col("pane") + step).alias("_at"), F.col("n").alias("_delta")),
+        F.struct((F.col("pane") + length + step).alias("_at"),
+                 (-F.col("n")).alias("_delta")))))
+    by_time = Window.partitionBy(*keys).orderBy("_at")
+    # A range frame gives all change points at one instant the same level.
+    level = F.sum("_delta").over(by_time.rangeBetween(Window.unboundedPreceding,
+                                                      Window.currentRow))
+    levels = changes.select(*keys, "_at", level.alias("_level"),
+                            F.lead("_at").over(by_time).alias("_until"))
+    stretches = levels.where((F.col("_level") > 0) & (F.col("_until") > F.col("_at")))
+    ends = F.sequence(F.col("_at"), F.col("_until") - step, step)
+    return stretches.select(*keys, F.explode(ends).alias("window_end"),
+                            F.col("_level").alias(count_col))
 
 
 def rank_in_window(counts: DataFrame, key: str, count_col: str = "view_count",

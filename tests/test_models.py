@@ -112,3 +112,20 @@ def test_reconcile_matches_sequential_model(spark, seed):
                               "seq bigint, tx_id string, pay_channel string, event_time bigint")
     got = {(x.status, x.pay_seq, x.receipt_seq) for x in reconcile(p, r, 3).collect()}
     assert got == _model_reconcile(pays, receipts, 3)
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13])
+@pytest.mark.parametrize("bucket", [4, 7, 50])
+def test_bucketed_reconcile_matches_model_across_edges(spark, seed, bucket):
+    rng = random.Random(seed)
+    # Dense alternating runs so that linked runs cross many bucket edges.
+    pays = [(i, f"t{rng.randrange(3)}", rng.randrange(200)) for i in range(400)]
+    receipts = [(1000 + i, f"t{rng.randrange(3)}", rng.randrange(200)) for i in range(400)]
+    p = spark.createDataFrame([(s, 1, "pay", tx, t) for s, tx, t in pays],
+                              "seq bigint, order_id bigint, event_type string, tx_id string, "
+                              "event_time bigint")
+    r = spark.createDataFrame([(s, tx, "card", t) for s, tx, t in receipts],
+                              "seq bigint, tx_id string, pay_channel string, event_time bigint")
+    got = [(x.status, x.pay_seq, x.receipt_seq) for x in reconcile(p, r, 3, bucket).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == _model_reconcile(pays, receipts, 3)
