@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.sources import lines as L
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import read_lines, read_table
 
 
 def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name).select("seq", "value")
+    return read_lines(spark, root, name)
 
 
 def ingest_behavior_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from shoplens.operators.sketches import approx_top_n_per_window
 from shoplens.operators.windows import rank_in_window, sliding_counts, top_n_per_window
 from shoplens.plans.ingest import BEHAVIOR_EVENTS_SQL, PAGE_VIEWS_SQL
 from shoplens.sources.lines import behavior_events, page_views
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import read_lines
 
 ITEM_WINDOW = 3600      # seconds in one item window
 ITEM_SLIDE = 300        # seconds between window starts
@@ -20,7 +20,7 @@ ITEM_DELAY = 1          # lateness allowance of the live job, seconds
 
 
 def _views(spark: SparkSession, root: str) -> DataFrame:
-    lines = read_table(spark, root, "behavior_log").select("seq", "value")
+    lines = read_lines(spark, root, "behavior_log")
     return page_views(behavior_events(lines))
 
 
@@ -71,7 +71,7 @@ def approx_hot_items(spark: SparkSession, root: str, capacity: int = 1000) -> Da
 
 def late_behavior_rows(spark: SparkSession, root: str) -> DataFrame:
     """Page views arriving after one of their windows closed under the 1 s allowance."""
-    lines = read_table(spark, root, "behavior_log").select("seq", "value")
+    lines = read_lines(spark, root, "behavior_log")
     events = behavior_events(lines).select("seq", "item_id", "behavior", "event_time")
     late = late_rows(events, ITEM_WINDOW, ITEM_SLIDE, ITEM_DELAY,
                      keep=F.col("behavior") == F.lit("pv"))

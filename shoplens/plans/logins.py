@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.patterns import consecutive_pairs
 from shoplens.plans.ingest import LOGIN_EVENTS_SQL
 from shoplens.sources.lines import login_events
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import read_lines
 
 LOGIN_WITHIN = 10       # seconds: the second failure must come sooner than this
 # The warning text, "two consecutive failed logins within 2 s"; the limit in
@@ -40,7 +40,7 @@ def warning_user_counts(warnings: DataFrame) -> DataFrame:
 
 
 def _logins(spark: SparkSession, root: str) -> DataFrame:
-    lines = read_table(spark, root, "login_log").select("seq", "value")
+    lines = read_lines(spark, root, "login_log")
     return login_events(lines).select("seq", "user_id", "event_type", "event_time")
 
 

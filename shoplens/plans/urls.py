@@ -10,7 +10,7 @@ from shoplens.operators.sketches import approx_top_n_per_window
 from shoplens.operators.windows import rank_in_window, sliding_counts, top_n_per_window
 from shoplens.plans.ingest import ACCESS_EVENTS_SQL
 from shoplens.sources.lines import access_events
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import read_lines
 
 URL_WINDOW = 600        # seconds in one URL window
 URL_SLIDE = 5           # seconds between window starts
@@ -19,7 +19,7 @@ URL_DELAY = 60          # lateness allowance of the live job, seconds
 
 
 def _hits(spark: SparkSession, root: str) -> DataFrame:
-    lines = read_table(spark, root, "access_log").select("seq", "value")
+    lines = read_lines(spark, root, "access_log")
     return access_events(lines)
 
 

@@ -21,3 +21,18 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read feed ``name`` from the folder ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The ``seq, value`` rows of a raw line feed, spread over the cluster's cores.
+
+    Parsing text is CPU-bound.  A feed stored as few large row groups scans
+    as fewer tasks than there are cores; such a scan is spread evenly first.
+    A large feed already scans as many tasks and is left as it is, so no
+    shuffle is added where the scan is parallel anyway.
+    """
+    lines = read_table(spark, root, name).select("seq", "value")
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
+    return lines
