@@ -130,9 +130,6 @@ def reconcile(payments: DataFrame, receipts: DataFrame, tolerance: int = 3,
     start_rn = F.max(F.when(is_real & ~F.col("_linked"), F.col("_rn"))).over(running)
     step3 = step2.withColumn("_start", start_rn).where(is_real)
 
-    settled = step3.where(F.col("_start").isNotNull()).withColumn(
-        "_pos", F.col("_rn") - F.col("_start"))
-
     # Runs crossing a bucket edge: the length of the run open at the end of
     # each bucket, chained through the buckets a run spans.
     summary = step3.groupBy("tx_id", "_b").agg(
@@ -155,11 +152,12 @@ def reconcile(payments: DataFrame, receipts: DataFrame, tolerance: int = 3,
     carry = edge.select("tx_id", "_b", "_first_linked",
                         F.lag("_out_len").over(by_tx).alias("_carry")).where("_first_linked")
 
-    continued = (step3.where(F.col("_start").isNull())
-                 .join(carry.select("tx_id", "_b", "_carry"), ["tx_id", "_b"])
-                 .withColumn("_pos", F.col("_carry") + F.col("_rn") - F.lit(1))
-                 .drop("_carry"))
-    sequenced = _pairs_and_leftovers(settled.unionByName(continued), tol)
+    # One left join with the (small) carry table: rows that start or follow
+    # a run start inside their own bucket keep their local position.
+    positioned = (step3.join(carry.select("tx_id", "_b", "_carry"), ["tx_id", "_b"], "left")
+                  .withColumn("_pos", F.coalesce(F.col("_rn") - F.col("_start"),
+                                                 F.col("_carry") + F.col("_rn") - F.lit(1))))
+    sequenced = _pairs_and_leftovers(positioned, tol)
     return sequenced.unionByName(_receipts_without_id(receipts))
 
 
