@@ -177,34 +177,37 @@ def pairs_within(payments: DataFrame, receipts: DataFrame, tolerance: int = 3) -
     bucket)`` with buckets ``tolerance + 1`` seconds long, and each payment
     probes the buckets its tolerance band touches, so one busy id is spread
     over many join keys instead of meeting all its partners in one task.
-    Unpaired events come from anti-joins on the matched sequence numbers.
+    A single full outer join yields the pairs and the unpaired receipts; a
+    window over each payment's probes finds the payments no probe matched.
     """
     width = tolerance + 1
     w = F.lit(width).cast("bigint")
-    pays = payments.select(F.col("seq").alias("pay_seq"), "order_id", "event_type", "tx_id",
-                           F.col("event_time").alias("pay_time"))
+    pays = payments.select(F.col("seq").alias("pay_seq"), "order_id", "event_type",
+                           F.col("tx_id").alias("_p_tx"), F.col("event_time").alias("pay_time"))
+    lo = F.col("pay_time") - F.lit(tolerance)
+    hi = F.col("pay_time") + F.lit(tolerance)
+    probes = pays.withColumn("_pb", F.explode(F.sequence(lo - F.pmod(lo, w), hi - F.pmod(hi, w),
+                                                         w)))
     recs = receipts.where(_has_id(F.col("tx_id"))).select(
         F.col("seq").alias("receipt_seq"), F.col("tx_id").alias("_r_tx"), "pay_channel",
         F.col("event_time").alias("receipt_time"))
-    recs_b = recs.withColumn("_b", F.col("receipt_time") - F.pmod(F.col("receipt_time"), w))
-    lo = F.col("pay_time") - F.lit(tolerance)
-    hi = F.col("pay_time") + F.lit(tolerance)
-    probes = pays.withColumn("_b", F.explode(F.sequence(lo - F.pmod(lo, w), hi - F.pmod(hi, w), w)))
-    cond = [(probes["tx_id"] == recs_b["_r_tx"]), (probes["_b"] == recs_b["_b"]),
-            (F.abs(recs_b["receipt_time"] - probes["pay_time"]) <= F.lit(tolerance))]
-    matched = probes.join(recs_b, cond, "inner").select(
-        "tx_id", F.lit(MATCHED).alias("status"), "pay_seq", "order_id", "event_type", "pay_time",
-        "receipt_seq", "pay_channel", "receipt_time")
-    lonely_pays = pays.join(matched.select("pay_seq"), "pay_seq", "left_anti").select(
-        "tx_id", F.lit(UNMATCHED_PAYMENT).alias("status"), "pay_seq", "order_id", "event_type",
-        "pay_time", F.lit(None).cast("bigint").alias("receipt_seq"),
-        F.lit(None).cast("string").alias("pay_channel"),
-        F.lit(None).cast("bigint").alias("receipt_time"))
-    lonely_recs = recs.join(matched.select("receipt_seq"), "receipt_seq", "left_anti").select(
-        F.col("_r_tx").alias("tx_id"), F.lit(UNMATCHED_RECEIPT).alias("status"),
-        F.lit(None).cast("bigint").alias("pay_seq"), F.lit(None).cast("bigint").alias("order_id"),
-        F.lit(None).cast("string").alias("event_type"),
-        F.lit(None).cast("bigint").alias("pay_time"), "receipt_seq", "pay_channel",
-        "receipt_time")
-    return (matched.unionByName(lonely_pays).unionByName(lonely_recs)
-            .unionByName(_receipts_without_id(receipts)))
+    recs = recs.withColumn("_rb", F.col("receipt_time") - F.pmod(F.col("receipt_time"), w))
+    cond = ((probes["_p_tx"] == recs["_r_tx"]) & (probes["_pb"] == recs["_rb"])
+            & (F.abs(recs["receipt_time"] - probes["pay_time"]) <= F.lit(tolerance)))
+    joined = probes.join(recs, cond, "full_outer")
+    is_pay = F.col("pay_seq").isNotNull()
+    is_rec = F.col("receipt_seq").isNotNull()
+    # Group each payment's probe rows; a receipt-only row is a group of its own.
+    owner = Window.partitionBy(F.when(is_pay, F.lit("p")).otherwise(F.lit("r")),
+                               F.coalesce("pay_seq", "receipt_seq"))
+    flagged = joined.select(
+        "*", F.max(is_rec.cast("int")).over(owner).alias("_any"),
+        F.row_number().over(owner.orderBy(F.col("receipt_seq").asc_nulls_last(), "_pb"))
+         .alias("_first"))
+    keep = (is_pay & is_rec) | ~is_pay | ((F.col("_any") == 0) & (F.col("_first") == 1))
+    status = (F.when(is_pay & is_rec, F.lit(MATCHED))
+              .when(is_pay, F.lit(UNMATCHED_PAYMENT)).otherwise(F.lit(UNMATCHED_RECEIPT)))
+    out = flagged.where(keep).select(
+        F.coalesce("_p_tx", "_r_tx").alias("tx_id"), status.alias("status"), "pay_seq",
+        "order_id", "event_type", "pay_time", "receipt_seq", "pay_channel", "receipt_time")
+    return out.unionByName(_receipts_without_id(receipts))

@@ -129,3 +129,26 @@ def test_bucketed_reconcile_matches_model_across_edges(spark, seed, bucket):
     got = [(x.status, x.pay_seq, x.receipt_seq) for x in reconcile(p, r, 3, bucket).collect()]
     assert len(got) == len(set(got))
     assert set(got) == _model_reconcile(pays, receipts, 3)
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_pairs_within_matches_brute_force(spark, seed):
+    from shoplens.operators.reconcile import pairs_within
+    rng = random.Random(seed)
+    pays = [(i, f"t{rng.randrange(5)}", rng.randrange(60)) for i in range(150)]
+    receipts = [(1000 + i, f"t{rng.randrange(5)}", rng.randrange(60)) for i in range(150)]
+    receipts.append((5000, None, 10))
+    p = spark.createDataFrame([(s, 1, "pay", tx, t) for s, tx, t in pays],
+                              "seq bigint, order_id bigint, event_type string, tx_id string, "
+                              "event_time bigint")
+    r = spark.createDataFrame([(s, tx, "card", t) for s, tx, t in receipts],
+                              "seq bigint, tx_id string, pay_channel string, event_time bigint")
+    got = [(x.status, x.pay_seq, x.receipt_seq) for x in pairs_within(p, r, 3).collect()]
+    pairs = {("matched", ps, rs) for ps, ptx, pt in pays for rs, rtx, rt in receipts
+             if ptx == rtx and abs(rt - pt) <= 3}
+    lonely_p = {("unmatched_payment", ps, None) for ps, _, _ in pays
+                if not any(x[1] == ps for x in pairs)}
+    lonely_r = {("unmatched_receipt", None, rs) for rs, _, _ in receipts
+                if not any(x[2] == rs for x in pairs)}
+    assert len(got) == len(set(got))
+    assert set(got) == pairs | lonely_p | lonely_r
