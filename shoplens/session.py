@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,17 +37,20 @@ def build_session(master: str = "local[*]", app_name: str = "shoplens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Streaming checkpoints, merge state and lineage cuts all live below it, so
-    they survive the loss of any executor.  The setting must be present: a
-    machine-local temporary folder would vanish with its machine.
+    Streaming checkpoints, incremental-table state and lineage cuts all
+    live below it, so they survive the loss of any executor.  On a cluster
+    the setting must be present: a machine-local folder would vanish with
+    its machine.  Only a local-mode session (one machine, where every task
+    sees the same disk) without the setting gets a fresh temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor shares")
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at a folder every executor shares")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
