@@ -10,14 +10,16 @@ from shoplens.streaming.sinks import labelled_console, publish_lines
 from shoplens.streaming.sources import kafka_lines
 from shoplens.streaming.windows import start_hot_items
 
-# How each typed feed is rendered as one line of text for inspection.
-_LINE_OF = {
-    "behavior_log": F.col("value"),
-    "access_log": F.col("value"),
-    "login_log": F.col("value"),
-    "order_log": F.concat_ws(",", "order_id", "event_type", "tx_id", "event_time"),
-    "receipt_log": F.concat_ws(",", "tx_id", "pay_channel", "event_time"),
-}
+def _line_of(name: str):
+    """How each feed is rendered as one line of text for inspection."""
+    if name in ("behavior_log", "access_log", "login_log"):
+        return F.col("value")
+    if name == "order_log":
+        return F.concat_ws(",", "order_id", "event_type", "tx_id", "event_time")
+    return F.concat_ws(",", "tx_id", "pay_channel", "event_time")
+
+
+FEEDS = ("behavior_log", "access_log", "login_log", "order_log", "receipt_log")
 
 
 def labelled(df: DataFrame, label: str, line) -> DataFrame:
@@ -32,8 +34,8 @@ def labelled_console_echo(spark: SparkSession, root: str, rows: int = 20) -> Dat
     DataFrame holds every row of every feed, tagged with its label.
     """
     out = None
-    for name, line in _LINE_OF.items():
-        tagged = labelled(read_table(spark, root, name), name, line)
+    for name in FEEDS:
+        tagged = labelled(read_table(spark, root, name), name, _line_of(name))
         labelled_console(tagged.drop("label"), name, rows=rows)
         out = tagged if out is None else out.unionByName(tagged)
     return out
