@@ -120,9 +120,24 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     return _keep(parsed, REJECT_COLUMNS, False)
 
 
-def behavior_events(lines: DataFrame) -> DataFrame:
-    """Typed behaviour events from the lines that parse."""
-    return accepted_rows(parse_behavior(lines), BEHAVIOR_COLUMNS)
+def _checked(parsed: DataFrame, columns: list[str], on_error: str) -> DataFrame:
+    if on_error == "drop":
+        return accepted_rows(parsed, columns)
+    if on_error != "fail":
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    failure = F.raise_error(F.concat(F.lit("malformed line (seq "), F.col("seq").cast("string"),
+                                     F.lit(", "), F.col("reason"), F.lit("): "), F.col("value")))
+    guarded = parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), failure))
+    return accepted_rows(guarded, columns)
+
+
+def behavior_events(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Typed behaviour events from the lines that parse.
+
+    ``on_error="drop"`` leaves malformed lines out (see
+    :func:`behavior_rejects`); ``"fail"`` stops the job at the first one.
+    """
+    return _checked(parse_behavior(lines), BEHAVIOR_COLUMNS, on_error)
 
 
 def behavior_rejects(lines: DataFrame) -> DataFrame:
@@ -130,9 +145,9 @@ def behavior_rejects(lines: DataFrame) -> DataFrame:
     return rejected_rows(parse_behavior(lines))
 
 
-def access_events(lines: DataFrame) -> DataFrame:
-    """Typed request events from the access-log lines that parse."""
-    return accepted_rows(parse_access_log(lines), ACCESS_COLUMNS)
+def access_events(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Typed request events from the access-log lines that parse (``on_error`` as above)."""
+    return _checked(parse_access_log(lines), ACCESS_COLUMNS, on_error)
 
 
 def access_rejects(lines: DataFrame) -> DataFrame:
@@ -140,9 +155,9 @@ def access_rejects(lines: DataFrame) -> DataFrame:
     return rejected_rows(parse_access_log(lines))
 
 
-def login_events(lines: DataFrame) -> DataFrame:
-    """Typed login attempts from the lines that parse."""
-    return accepted_rows(parse_login(lines), LOGIN_COLUMNS)
+def login_events(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Typed login attempts from the lines that parse (``on_error`` as above)."""
+    return _checked(parse_login(lines), LOGIN_COLUMNS, on_error)
 
 
 def login_rejects(lines: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEEDS = ("behavior_log", "access_log", "login_log", "order_log", "receipt_log")
 
@@ -36,3 +37,14 @@ def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
     if lines.rdd.getNumPartitions() < cores:
         lines = lines.repartition(cores)
     return lines
+
+
+def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
+    """A raw text feed (one event per line) as ``seq, value`` rows.
+
+    ``seq`` follows the order of the lines within and across the files of
+    ``path``: it is increasing (not dense), so ordering by it replays the
+    feed in arrival order.
+    """
+    lines = spark.read.text(path)
+    return lines.select(F.monotonically_increasing_id().alias("seq"), "value")

@@ -35,3 +35,16 @@ def kafka_lines(spark: SparkSession, brokers: str, topic: str,
                .load())
     seq = F.shiftleft(F.col("partition").cast("bigint"), 40) + F.col("offset")
     return records.select(seq.alias("seq"), F.col("value").cast("string").alias("value"))
+
+
+def text_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Text files of raw lines as they land in ``folder``, as ``seq, value``.
+
+    ``seq`` increases with the line's position within its micro-batch; files
+    are taken oldest first, so it follows arrival within each batch.
+    """
+    reader = spark.readStream.format("text")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = reader.load(folder)
+    return lines.select(F.monotonically_increasing_id().alias("seq"), "value")
