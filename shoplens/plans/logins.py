@@ -39,9 +39,23 @@ def warning_user_counts(warnings: DataFrame) -> DataFrame:
         F.max("last_fail_time").alias("last_fail_time"))
 
 
+def attack_sources(logins: DataFrame, warnings: DataFrame) -> DataFrame:
+    """Per warned user: warnings, failures involved and the distinct addresses they came from.
+
+    Many addresses behind one account's failures mark a distributed
+    brute-force attack rather than one user mistyping a password.
+    """
+    seqs = warnings.select("user_id", F.explode(F.array("first_seq", "last_seq")).alias("seq"))
+    failures = seqs.distinct().join(logins.select("seq", "ip"), "seq")
+    per_user = failures.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("failures"), F.countDistinct("ip").alias("distinct_ips"))
+    return warning_user_counts(warnings).join(per_user, "user_id").select(
+        "user_id", "warnings", "failures", "distinct_ips", "first_fail_time", "last_fail_time")
+
+
 def _logins(spark: SparkSession, root: str) -> DataFrame:
     lines = read_lines(spark, root, "login_log")
-    return login_events(lines).select("seq", "user_id", "event_type", "event_time")
+    return login_events(lines).select("seq", "user_id", "ip", "event_type", "event_time")
 
 
 def login_failure_warnings(spark: SparkSession, root: str) -> DataFrame:
@@ -54,6 +68,12 @@ def login_warning_user_counts(spark: SparkSession, root: str) -> DataFrame:
     return warning_user_counts(failure_warnings(_logins(spark, root)))
 
 
+def login_attack_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Warned accounts with the number of distinct addresses behind their failures."""
+    logins = _logins(spark, root)
+    return attack_sources(logins, failure_warnings(logins))
+
+
 # Reference SQL (DuckDB): neighbours found with a single ordered window per user.
 LOGIN_FAILURE_WARNINGS_SQL = f"""
 SELECT user_id, seq AS first_seq, next_seq AS last_seq, event_time AS first_fail_time,
@@ -70,3 +90,14 @@ SELECT user_id, count(*) AS warnings, min(first_fail_time) AS first_fail_time,
        max(last_fail_time) AS last_fail_time
 FROM ({LOGIN_FAILURE_WARNINGS_SQL}) GROUP BY user_id
 """
+
+LOGIN_ATTACK_SOURCES_SQL = f"""
+WITH w AS ({LOGIN_FAILURE_WARNINGS_SQL}),
+l AS ({LOGIN_EVENTS_SQL}),
+f AS (SELECT DISTINCT user_id, seq FROM (SELECT user_id, first_seq AS seq FROM w
+                                         UNION ALL SELECT user_id, last_seq FROM w))
+SELECT c.user_id, c.warnings, s.failures, s.distinct_ips, c.first_fail_time, c.last_fail_time
+FROM ({LOGIN_WARNING_USER_COUNTS_SQL}) c
+JOIN (SELECT f.user_id, count(*) AS failures, count(DISTINCT l.ip) AS distinct_ips
+      FROM f JOIN l USING (seq) GROUP BY f.user_id) s USING (user_id)
+"""

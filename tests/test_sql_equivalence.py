@@ -30,6 +30,7 @@ CASES = {
     "login_failure_warnings": (logins.login_failure_warnings, logins.LOGIN_FAILURE_WARNINGS_SQL),
     "login_warning_user_counts": (logins.login_warning_user_counts,
                                   logins.LOGIN_WARNING_USER_COUNTS_SQL),
+    "login_attack_sources": (logins.login_attack_sources, logins.LOGIN_ATTACK_SOURCES_SQL),
     "order_timeout_outcomes": (orders.order_timeout_outcomes, orders.ORDER_TIMEOUT_OUTCOMES_SQL),
     "orders_paid": (orders.orders_paid, orders.ORDERS_PAID_SQL),
     "orders_timed_out": (orders.orders_timed_out, orders.ORDERS_TIMED_OUT_SQL),
