@@ -33,10 +33,12 @@ def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
     shuffle is added where the scan is parallel anyway.
     """
     lines = read_table(spark, root, name).select("seq", "value")
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
-    return lines
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except NotImplementedError:
+        return lines
+    return lines.repartition(cores) if splits < cores else lines
 
 
 def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
