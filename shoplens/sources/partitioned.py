@@ -53,22 +53,40 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def staged(spark: SparkSession, path: str) -> bool:
+    """Whether a staging write to ``path`` finished (Spark leaves ``_SUCCESS`` on commit)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
 def replace_rows(spark: SparkSession, table_path: str, staging_path: str, new_rows: DataFrame,
                  touched_keys: DataFrame, key_cols: list[str], partition_col: str) -> None:
     """Replace every row whose key is in ``touched_keys`` by ``new_rows``.
 
     ``new_rows`` and ``touched_keys`` carry ``partition_col``; the touched
     partitions are rewritten with their untouched rows kept, all other
-    partitions stay as they are.
+    partitions stay as they are.  When ``staging_path`` already holds a
+    finished staging write (a commit that failed half way), the commit is
+    replayed from it: the table may already be partly updated, so the new
+    content must not be derived from it again.
     """
+    if not staged(spark, staging_path):
+        _stage(spark, table_path, staging_path, new_rows, touched_keys, key_cols, partition_col)
+    overwrite_partitions(spark.read.parquet(staging_path), table_path, partition_col)
+
+
+def _stage(spark: SparkSession, table_path: str, staging_path: str, new_rows: DataFrame,
+           touched_keys: DataFrame, key_cols: list[str], partition_col: str) -> None:
     old = read_or_none(spark, table_path)
     if old is not None:
         parts = touched_keys.select(partition_col).distinct()
         old_touched = old.join(parts, partition_col, "left_semi")
         kept = old_touched.join(touched_keys.select(*key_cols, partition_col),
                                 [*key_cols, partition_col], "left_anti")
-        staged = kept.unionByName(new_rows.select(*old.columns))
+        staged_rows = kept.unionByName(new_rows.select(*old.columns))
     else:
-        staged = new_rows
-    staged.write.mode("overwrite").parquet(staging_path)
-    overwrite_partitions(spark.read.parquet(staging_path), table_path, partition_col)
+        staged_rows = new_rows
+    staged_rows.write.mode("overwrite").parquet(staging_path)

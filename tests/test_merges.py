@@ -72,3 +72,22 @@ def test_registered_merges(spark):
     assert _sorted(merges.hot_items_merge(spark, folder)) == _sorted(items.hot_items(spark, folder))
     assert _sorted(merges.order_outcomes_merge(spark, folder)) == _sorted(
         orders.order_timeout_outcomes(spark, folder))
+
+
+def test_hot_items_table_recovers_from_a_failed_commit(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    table = merges.HotItemsTable(spark, os.path.join(tempfile.mkdtemp(), "hot"))
+    lines = read_table(spark, folder, "behavior_log").select("seq", "value")
+    first, second = _slices(lines, [150000])
+    table.apply(first)
+
+    def lost(*args, **kwargs):
+        raise RuntimeError("driver lost before the batch was logged")
+
+    monkeypatch.setattr(merges, "record_batch", lost)
+    with pytest.raises(RuntimeError):
+        table.apply(second)
+    monkeypatch.undo()
+    table.apply(second)
+    expected = items.hot_items(spark, folder)
+    assert _sorted(table.read()) == _sorted(expected.select(*table.read().columns))
