@@ -90,10 +90,33 @@ def sliding_counts(events: DataFrame, key: str | Sequence[str], time_col: str =
 
 
 def rank_in_window(counts: DataFrame, key: str, count_col: str = "view_count",
-                   window_col: str = "window_end", rank_col: str = "rank") -> DataFrame:
-    """Number the keys of each window 1, 2, ... by count descending, ties by key ascending."""
-    order = Window.partitionBy(window_col).orderBy(F.col(count_col).desc(), F.col(key).asc())
-    return counts.withColumn(rank_col, F.row_number().over(order))
+                   window_col: str = "window_end", rank_col: str = "rank",
+                   pieces: int | None = None) -> DataFrame:
+    """Number the keys of each window 1, 2, ... by count descending, ties by key ascending.
+
+    A window may hold very many keys, so the ranking is not done in one
+    task per window.  Rows are range-partitioned in rank order into
+    ``pieces`` slices (default: the shuffle partition count); each slice
+    numbers its rows per window, and a small table of piece sizes (one row
+    per slice and window) supplies the offset of every piece within its
+    window.
+    """
+    spark = counts.sparkSession
+    pieces = pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(window_col), F.col(count_col).desc(), F.col(key).asc()]
+    sliced = counts.repartitionByRange(pieces, *order).withColumn("_piece",
+                                                                  F.spark_partition_id())
+    local = Window.partitionBy("_piece", window_col).orderBy(F.col(count_col).desc(),
+                                                             F.col(key).asc())
+    numbered = sliced.withColumn("_local", F.row_number().over(local))
+    sizes = sliced.groupBy("_piece", window_col).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(window_col).orderBy("_piece").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select("_piece", window_col,
+                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    ranked = numbered.join(offsets, ["_piece", window_col])
+    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_piece", "_local", "_offset")
 
 
 def top_n_per_window(counts: DataFrame, key: str, n: int, count_col: str = "view_count",
@@ -101,7 +124,9 @@ def top_n_per_window(counts: DataFrame, key: str, n: int, count_col: str = "view
     """The ``n`` highest-ranked keys of every window (fewer when a window has fewer).
 
     ``row_number() <= n`` lets Spark insert a group limit on both sides of
-    the shuffle, so each task forwards at most ``n`` rows per window.
+    the shuffle, so each task forwards at most ``n`` rows per window and a
+    window's final ranking sorts at most ``n`` rows per task.
     """
-    ranked = rank_in_window(counts, key, count_col, window_col, rank_col)
+    order = Window.partitionBy(window_col).orderBy(F.col(count_col).desc(), F.col(key).asc())
+    ranked = counts.withColumn(rank_col, F.row_number().over(order))
     return ranked.where(F.col(rank_col) <= n)

@@ -66,3 +66,16 @@ def test_strict_parsing_fails_on_a_malformed_line(spark):
     assert L.behavior_events(clean, on_error="fail").count() == 1
     with pytest.raises(PySparkException):
         L.behavior_events(lines, on_error="fail").collect()
+
+
+@pytest.mark.parametrize("pieces", [1, 3, 16])
+def test_spread_rank_equals_single_sort(spark, pieces):
+    from pyspark.sql import Window
+    from shoplens.operators.windows import rank_in_window
+    counts = items.item_window_counts(spark, data_dir("odd"))
+    got = rank_in_window(counts, "item_id", pieces=pieces)
+    order = Window.partitionBy("window_end").orderBy(F.col("view_count").desc(), "item_id")
+    exp = counts.withColumn("rank", F.row_number().over(order))
+    cols = ["window_end", "rank", "item_id", "view_count"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(
+        tuple(r) for r in exp.select(*cols).collect())
