@@ -16,6 +16,7 @@ a second aggregation (see :func:`sliding_counts`).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,28 +49,20 @@ def pane_counts(events: DataFrame, key: str | Sequence[str], time_col: str = "ev
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def sliding_counts(events: DataFrame, key: str | Sequence[str], time_col: str = "event_time",
-                   size: int = 3600, slide: int = 300,
-                   count_col: str = "view_count") -> DataFrame:
-    """Count events per key in every sliding window that holds at least one.
-
-    Returns ``key..., window_end, <count_col>``.  ``size`` must be a
-    multiple of ``slide``.  Windows without events give no rows.
+def _stretches(events: DataFrame, keys: list[str], time_col: str, size: int,
+               slide: int) -> DataFrame:
+    """Per key, the stretches ``[_at, _until)`` of window ends with a constant count ``_level``.
 
     A pane starting at ``p`` counts in the windows ending at ``p + slide``
     through ``p + size``.  So per key the window count only changes at
     ``p + slide`` (the pane's events enter) and ``p + size + slide`` (they
-    leave).  The plan turns each pane into these two change points, takes
-    a running sum over each key's change points in time order, and expands
-    every stretch of constant, non-zero count into its window ends.  Only
-    two rows per pane are shuffled, and the windows are produced by a
-    generator after the last shuffle, instead of copying every pane into
-    ``size / slide`` windows and aggregating them again.  A key's change
-    points number at most two per pane, however many events it has.
+    leave); a running sum over each key's change points, in time order,
+    gives the count between consecutive change points.  Only two rows per
+    pane are shuffled, and a key's change points number at most two per
+    pane, however many events it has.
     """
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
-    keys = _keys(key)
     step = F.lit(slide).cast("bigint")
     length = F.lit(size).cast("bigint")
     panes = pane_counts(events, keys, time_col, slide)
@@ -83,12 +76,72 @@ def sliding_counts(events: DataFrame, key: str | Sequence[str], time_col: str =
                                                       Window.currentRow))
     levels = changes.select(*keys, "_at", level.alias("_level"),
                             F.lead("_at").over(by_time).alias("_until"))
-    stretches = levels.where((F.col("_level") > 0) & (F.col("_until") > F.col("_at")))
+    return levels.where((F.col("_level") > 0) & (F.col("_until") > F.col("_at")))
+
+
+def _expand(stretches: DataFrame, keys: list[str], slide: int, count_col: str) -> DataFrame:
+    step = F.lit(slide).cast("bigint")
     ends = F.sequence(F.col("_at"), F.col("_until") - step, step)
     return stretches.select(*keys, F.explode(ends).alias("window_end"),
                             F.col("_level").alias(count_col))
 
 
+def sliding_counts(events: DataFrame, key: str | Sequence[str], time_col: str = "event_time",
+                   size: int = 3600, slide: int = 300,
+                   count_col: str = "view_count") -> DataFrame:
+    """Count events per key in every sliding window that holds at least one.
+
+    Returns ``key..., window_end, <count_col>``.  ``size`` must be a
+    multiple of ``slide``.  Windows without events give no rows.  Counts
+    come from per-key stretches of constant count (see :func:`_stretches`),
+    expanded into their window ends by a generator after the last shuffle,
+    instead of copying every pane into ``size / slide`` windows and
+    aggregating them again.
+    """
+    keys = _keys(key)
+    return _expand(_stretches(events, keys, time_col, size, slide), keys, slide, count_col)
+
+
+def sliding_top_n(events: DataFrame, key: str, n: int, time_col: str = "event_time",
+                  size: int = 3600, slide: int = 300, count_col: str = "view_count",
+                  rank_col: str = "rank", prune_from: int = 32) -> DataFrame:
+    """The ``n`` keys with the highest counts in every sliding window.
+
+    Returns ``window_end, rank, key, <count_col>`` like
+    :func:`top_n_per_window` over :func:`sliding_counts`, without expanding
+    every key into every window.  Window ends are grouped into chunks of
+    about ``sqrt(size / slide)`` windows.  In each chunk the ``n``-th highest
+    count among the stretches spanning the *whole* chunk is a floor that
+    every window of the chunk reaches ``n`` times; a stretch below it can
+    never enter that chunk's top ``n`` and is dropped before expansion.
+    The pruning pays off when a pane spans many windows (at least
+    ``prune_from``); with fewer, every stretch is expanded directly.
+    """
+    stretches = _stretches(events, [key], time_col, size, slide)
+    if size // slide < prune_from:
+        top = top_n_per_window(_expand(stretches, [key], slide, count_col), key, n, count_col,
+                               rank_col=rank_col)
+        return top.select("window_end", rank_col, key, count_col)
+    windows_per_chunk = max(1, round(math.sqrt(size // slide)))
+    width = F.lit(slide * windows_per_chunk).cast("bigint")
+    first = F.col("_at") - F.pmod(F.col("_at"), width)
+    last = (F.col("_until") - F.lit(slide)) - F.pmod(F.col("_until") - F.lit(slide), width)
+    pieces = stretches.select(key, "_at", "_until", "_level",
+                              F.explode(F.sequence(first, last, width)).alias("_chunk"))
+    spans = (F.col("_at") <= F.col("_chunk")) & (F.col("_until") >= F.col("_chunk") + width)
+    best = Window.partitionBy("_chunk").orderBy(F.col("_level").desc())
+    floors = (pieces.where(spans).withColumn("_r", F.row_number().over(best))
+              .where(F.col("_r") <= n).groupBy("_chunk")
+              .agg(F.max(F.when(F.col("_r") == n, F.col("_level"))).alias("_floor")))
+    kept = (pieces.join(floors, "_chunk", "left")
+            .where(F.col("_floor").isNull() | (F.col("_level") >= F.col("_floor"))))
+    clipped = kept.select(key, F.greatest("_at", "_chunk").alias("_at"),
+                          F.least("_until", F.col("_chunk") + width).alias("_until"), "_level")
+    counts = _expand(clipped, [key], slide, count_col)
+    top = top_n_per_window(counts, key, n, count_col, rank_col=rank_col)
+    return top.select("window_end", rank_col, key, count_col)
+
+
 def rank_in_window(counts: DataFrame, key: str, count_col: str = "view_count",
                    window_col: str = "window_end", rank_col: str = "rank",
                    pieces: int | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.reports import item_report
 from shoplens.operators.lateness import late_rows
 from shoplens.operators.sketches import approx_top_n_per_window
-from shoplens.operators.windows import rank_in_window, sliding_counts, top_n_per_window
+from shoplens.operators.windows import rank_in_window, sliding_counts, sliding_top_n
 from shoplens.plans.ingest import BEHAVIOR_EVENTS_SQL, PAGE_VIEWS_SQL
 from shoplens.sources.lines import behavior_events, page_views
 from shoplens.sources.tables import read_lines
@@ -34,8 +34,7 @@ def item_window_counts_of(views: DataFrame, size: int = ITEM_WINDOW,
 def hot_items_of(views: DataFrame, n: int = ITEM_TOP_N, size: int = ITEM_WINDOW,
                  slide: int = ITEM_SLIDE) -> DataFrame:
     """Top ``n`` items per window: ``window_end, rank, item_id, view_count``."""
-    top = top_n_per_window(item_window_counts_of(views, size, slide), "item_id", n)
-    return top.select("window_end", "rank", "item_id", "view_count")
+    return sliding_top_n(views, "item_id", n, size=size, slide=slide)
 
 
 def item_window_counts(spark: SparkSession, root: str) -> DataFrame:

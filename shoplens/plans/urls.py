@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.functions.reports import url_report
 from shoplens.operators.lateness import late_rows
 from shoplens.operators.sketches import approx_top_n_per_window
-from shoplens.operators.windows import rank_in_window, sliding_counts, top_n_per_window
+from shoplens.operators.windows import rank_in_window, sliding_counts, sliding_top_n
 from shoplens.plans.ingest import ACCESS_EVENTS_SQL
 from shoplens.sources.lines import access_events
 from shoplens.sources.tables import read_lines
@@ -33,8 +33,7 @@ def url_window_counts_of(hits: DataFrame, size: int = URL_WINDOW,
 def hot_urls_of(hits: DataFrame, n: int = URL_TOP_N, size: int = URL_WINDOW,
                 slide: int = URL_SLIDE) -> DataFrame:
     """Top ``n`` URLs per window: ``window_end, rank, url, view_count``."""
-    top = top_n_per_window(url_window_counts_of(hits, size, slide), "url", n)
-    return top.select("window_end", "rank", "url", "view_count")
+    return sliding_top_n(hits, "url", n, size=size, slide=slide)
 
 
 def url_window_counts(spark: SparkSession, root: str) -> DataFrame:

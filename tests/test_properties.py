@@ -79,3 +79,14 @@ def test_spread_rank_equals_single_sort(spark, pieces):
     cols = ["window_end", "rank", "item_id", "view_count"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(
         tuple(r) for r in exp.select(*cols).collect())
+
+
+@pytest.mark.parametrize("prune_from", [1, 1000])
+def test_pruned_top_n_equals_full_ranking(spark, prune_from):
+    from shoplens.operators.windows import sliding_top_n, top_n_per_window
+    views = ingest.page_view_events(spark, data_dir("odd"))
+    got = sliding_top_n(views, "item_id", 3, prune_from=prune_from)
+    exp = top_n_per_window(items.item_window_counts_of(views), "item_id", 3)
+    cols = ["window_end", "rank", "item_id", "view_count"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(
+        tuple(r) for r in exp.select(*cols).collect())
