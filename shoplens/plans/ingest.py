@@ -67,7 +67,7 @@ def write_parsed(parsed: DataFrame, base_path: str, mode: str = "errorifexists")
     return {"events": f"{base_path}/outcome=events", "rejects": f"{base_path}/outcome=rejects"}
 
 
-# Reference SQL (DuckDB) stating what each ingestion query returns, over
+# Result SQL (DuckDB) stating what each ingestion query returns, over
 # views named after the feeds.  Used by the tests as an independent oracle.
 
 def _trim_sql(expr: str) -> str:

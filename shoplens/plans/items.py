@@ -77,7 +77,7 @@ def late_behavior_rows(spark: SparkSession, root: str) -> DataFrame:
     return late.select("seq", "item_id", "event_time", "max_earlier_time", "closed_windows")
 
 
-# Reference SQL (DuckDB), an independent statement of each result.  Windows
+# Result SQL (DuckDB), an independent statement of each result.  Windows
 # are enumerated per event (each view joined to its 12 window ends), unlike
 # the pane plan above.
 

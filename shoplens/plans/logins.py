@@ -74,7 +74,7 @@ def login_attack_sources(spark: SparkSession, root: str) -> DataFrame:
     return attack_sources(logins, failure_warnings(logins))
 
 
-# Reference SQL (DuckDB): neighbours found with a single ordered window per user.
+# Result SQL (DuckDB): neighbours found with a single ordered window per user.
 LOGIN_FAILURE_WARNINGS_SQL = f"""
 SELECT user_id, seq AS first_seq, next_seq AS last_seq, event_time AS first_fail_time,
        next_time AS last_fail_time, '{WARNING_MSG}' AS warning_msg

@@ -98,7 +98,7 @@ def approx_order_pay_delay_quantiles(spark: SparkSession, root: str) -> DataFram
     return pay_delay_quantiles(paid(outcomes(_orders(spark, root))))
 
 
-# Reference SQL (DuckDB): the first later pay found by a lateral lookup per creation.
+# Result SQL (DuckDB): the first later pay found by a lateral lookup per creation.
 ORDER_TIMEOUT_OUTCOMES_SQL = f"""
 SELECT c.order_id, c.seq AS create_seq, c.event_time AS create_time,
        CASE WHEN p.event_time - c.event_time < {PAY_WITHIN} THEN p.event_time END AS pay_time,

@@ -95,7 +95,7 @@ def tx_pairs_unique_ids(spark: SparkSession, root: str) -> DataFrame:
     return pairs_within(*_inputs(spark, root), tolerance=TOLERANCE).select(*RESULT_COLUMNS)
 
 
-# Reference SQL (DuckDB).  The sequence rule stated with window functions
+# Result SQL (DuckDB).  The sequence rule stated with window functions
 # over one ordered partition per transaction id.
 _SEQUENCE_SQL = f"""
 WITH rows AS (

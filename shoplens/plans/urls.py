@@ -74,7 +74,7 @@ def late_access_log_rows(spark: SparkSession, root: str) -> DataFrame:
     return late.select("seq", "url", "event_time", "max_earlier_time", "closed_windows")
 
 
-# Reference SQL (DuckDB): each hit joined to its 120 window ends.
+# Result SQL (DuckDB): each hit joined to its 120 window ends.
 URL_WINDOW_COUNTS_SQL = f"""
 SELECT w.window_end, h.url, count(*) AS view_count
 FROM ({ACCESS_EVENTS_SQL}) h,
