@@ -90,3 +90,20 @@ def test_pruned_top_n_equals_full_ranking(spark, prune_from):
     cols = ["window_end", "rank", "item_id", "view_count"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(
         tuple(r) for r in exp.select(*cols).collect())
+
+
+@pytest.mark.parametrize("job", [items.hot_items_report, ingest.ingest_access_log,
+                                 orders.order_outcome_daily_counts,
+                                 payments.reconciliation_status_counts],
+                         ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_session_time_zone(spark, job):
+    folder = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(tuple(r) for r in job(spark, folder).collect())
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = sorted(tuple(r) for r in job(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == shifted
