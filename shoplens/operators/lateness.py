@@ -17,17 +17,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import cut_lineage
+
 
 def _block(col: Column, block_rows: int) -> Column:
     return col - F.pmod(col, F.lit(block_rows).cast("bigint"))
 
 
 def with_max_earlier(events: DataFrame, order_col: str = "seq", time_col: str = "event_time",
-                     out_col: str = "max_earlier_time", block_rows: int = 1 << 18) -> DataFrame:
+                     out_col: str = "max_earlier_time", block_rows: int = 1 << 18,
+                     materialize: bool = True) -> DataFrame:
     """Add ``out_col``: the largest ``time_col`` among rows with a smaller ``order_col``.
 
-    NULL for the first row.  ``order_col`` must be unique.
+    NULL for the first row.  ``order_col`` must be unique.  The events are
+    read twice (running maxima and block maxima); with ``materialize`` they
+    are first written once to the shared checkpoint folder, so an expensive
+    upstream step such as parsing raw lines runs once.
     """
+    if materialize:
+        events = cut_lineage(events)
     blocked = events.withColumn("_block", _block(F.col(order_col), block_rows))
     running = Window.partitionBy("_block").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
