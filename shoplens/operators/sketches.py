@@ -68,27 +68,28 @@ def pane_summaries(key: str, capacity: int):
         state = None
         pending: list[pd.DataFrame] = []
         pending_rows = 0
-        totals: dict = {}
+        totals: list[pd.Series] = []
         for batch in batches:
             if batch.empty:
                 continue
             counts = batch.groupby(["pane", key], as_index=False, sort=False).size()
             counts = counts.rename(columns={"size": "cnt"})
-            for pane, n in counts.groupby("pane", sort=False)["cnt"].sum().items():
-                totals[pane] = totals.get(pane, 0) + int(n)
+            totals.append(counts.groupby("pane", sort=False)["cnt"].sum())
             pending.append(counts)
             pending_rows += len(counts)
             state_rows = 0 if state is None else len(state)
             if pending_rows > max(100_000, 2 * state_rows):
                 state = _compact(([state] if state is not None else []) + pending, key, capacity)
                 pending, pending_rows = [], 0
+                totals = [pd.concat(totals).groupby(level=0).sum()]
         if pending or state is not None:
             state = _compact(([state] if state is not None else []) + pending, key, capacity)
             yield state[["pane", key, "cnt"]].astype({"pane": "int64", "cnt": "int64"})
         if totals:
-            yield pd.DataFrame({"pane": pd.Series(list(totals), dtype="int64"),
-                                key: pd.Series([None] * len(totals), dtype="object"),
-                                "cnt": pd.Series(list(totals.values()), dtype="int64")})
+            per_pane = pd.concat(totals).groupby(level=0).sum()
+            yield pd.DataFrame({"pane": per_pane.index.astype("int64"),
+                                key: pd.Series([None] * len(per_pane), dtype="object"),
+                                "cnt": per_pane.to_numpy(dtype="int64")})
     return summarise
 
 
