@@ -9,7 +9,8 @@ witness of a key that occurred).  Each reduction removes at least
 ``(capacity+1) * d`` of counted mass while lowering any one key by at most
 ``d``, so a key's total shortfall is at most ``removed / (capacity+1)``.
 
-Summaries of all tasks and panes of a window are summed by Spark.  With
+Summaries of all tasks and panes of a window are summed by Spark, from
+per-key change points as in :mod:`shoplens.operators.windows`.  With
 ``N`` the window's event count and ``S`` the sum of its counters, the
 estimate ``v = counter + floor((N - S) / (capacity + 1))`` satisfies
 ``c <= v <= c + N / (capacity + 1)`` for the true count ``c``, whatever the
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.operators.windows import pane_start, top_n_per_window, window_ends
+from shoplens.operators.windows import pane_start, stretches_from_panes, top_n_from_stretches
 
 
 # Ship this module's task-side functions by value, so executors need not
@@ -110,15 +111,23 @@ def approx_top_n_per_window(events: DataFrame, key: str, n: int, size: int, slid
                            T.StructField("cnt", T.LongType())])
     rows = events.select(key, pane_start(F.col(time_col), slide).alias("pane"))
     summaries = rows.mapInPandas(pane_summaries(key, capacity), schema)
-    spread = summaries.select(F.explode(window_ends(F.col("pane"), size, slide)).alias("window_end"),
-                              key, "cnt")
-    counters = (spread.where(F.col(key).isNotNull())
-                .groupBy("window_end", key).agg(F.sum("cnt").alias("view_count")))
-    mass = spread.groupBy("window_end").agg(
+    # Counters per key and pane, summed over tasks; ``rows`` marks the key as
+    # present even where its counter is zero.
+    counters = (summaries.where(F.col(key).isNotNull()).groupBy(key, "pane")
+                .agg(F.count(F.lit(1)).alias("rows"), F.sum("cnt").alias("n")))
+    stretches = stretches_from_panes(counters, [key], size, slide, ("rows", "n")).select(
+        key, "_at", "_until", F.col("_level_n").alias("_level"))
+    top = top_n_from_stretches(stretches, key, n, size, slide)
+    # Events and counter mass per window, from one row per pane.
+    panes = summaries.groupBy("pane").agg(
         F.sum(F.when(F.col(key).isNull(), F.col("cnt"))).alias("_n"),
-        F.sum(F.when(F.col(key).isNotNull(), F.col("cnt"))).alias("_s"))
-    slack = F.floor((F.col("_n") - F.coalesce(F.col("_s"), F.lit(0))) / F.lit(capacity + 1))
-    top = top_n_per_window(counters, key, n)
-    return (top.join(mass, "window_end")
+        F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("cnt"))), F.lit(0)).alias("_s"))
+    mass = stretches_from_panes(panes.where(F.col("_n") > 0), [], size, slide, ("_n", "_s"))
+    step = F.lit(slide).cast("bigint")
+    per_window = mass.select(F.explode(F.sequence("_at", F.col("_until") - step, step))
+                             .alias("window_end"), F.col("_level").alias("_n"),
+                             F.col("_level__s").alias("_s"))
+    slack = F.floor((F.col("_n") - F.col("_s")) / F.lit(capacity + 1))
+    return (top.join(per_window, "window_end")
             .select("window_end", "rank", key,
                     (F.col("view_count") + slack.cast("bigint")).alias("view_count")))

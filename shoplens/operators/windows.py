@@ -63,18 +63,29 @@ def _stretches(events: DataFrame, keys: list[str], time_col: str, size: int,
     """
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
+    return stretches_from_panes(pane_counts(events, keys, time_col, slide), keys, size, slide)
+
+
+def stretches_from_panes(panes: DataFrame, keys: list[str], size: int, slide: int,
+                         value_cols: tuple[str, ...] = ("n",)) -> DataFrame:
+    """Stretches of constant windowed sums from per-pane values ``keys..., pane, n``.
+
+    With several ``value_cols`` each gets its own running sum (``_level``
+    for the first, ``_level_<col>`` for the others); a stretch is kept while
+    the first sum is positive.  With no keys, the sums run over all panes.
+    """
     step = F.lit(slide).cast("bigint")
     length = F.lit(size).cast("bigint")
-    panes = pane_counts(events, keys, time_col, slide)
-    changes = panes.select(*keys, F.inline(F.array(
-        F.struct((F.col("pane") + step).alias("_at"), F.col("n").alias("_delta")),
-        F.struct((F.col("pane") + length + step).alias("_at"),
-                 (-F.col("n")).alias("_delta")))))
-    by_time = Window.partitionBy(*keys).orderBy("_at")
-    # A range frame gives all change points at one instant the same level.
-    level = F.sum("_delta").over(by_time.rangeBetween(Window.unboundedPreceding,
-                                                      Window.currentRow))
-    levels = changes.select(*keys, "_at", level.alias("_level"),
+    first, rest = value_cols[0], value_cols[1:]
+    enter = F.struct((F.col("pane") + step).alias("_at"), F.col(first).alias("_delta"),
+                     *[F.col(c).alias(f"_d_{c}") for c in rest])
+    leave = F.struct((F.col("pane") + length + step).alias("_at"), (-F.col(first)).alias("_delta"),
+                     *[(-F.col(c)).alias(f"_d_{c}") for c in rest])
+    changes = panes.select(*keys, F.inline(F.array(enter, leave)))
+    by_time = (Window.partitionBy(*keys) if keys else Window).orderBy("_at")
+    upto = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    extra = [F.sum(f"_d_{c}").over(upto).alias(f"_level_{c}") for c in rest]
+    levels = changes.select(*keys, "_at", F.sum("_delta").over(upto).alias("_level"), *extra,
                             F.lead("_at").over(by_time).alias("_until"))
     return levels.where((F.col("_level") > 0) & (F.col("_until") > F.col("_at")))
 
@@ -118,6 +129,13 @@ def sliding_top_n(events: DataFrame, key: str, n: int, time_col: str = "event_ti
     ``prune_from``); with fewer, every stretch is expanded directly.
     """
     stretches = _stretches(events, [key], time_col, size, slide)
+    return top_n_from_stretches(stretches, key, n, size, slide, count_col, rank_col, prune_from)
+
+
+def top_n_from_stretches(stretches: DataFrame, key: str, n: int, size: int, slide: int,
+                         count_col: str = "view_count", rank_col: str = "rank",
+                         prune_from: int = 32) -> DataFrame:
+    """Top ``n`` keys per window from per-key stretches (see :func:`sliding_top_n`)."""
     if size // slide < prune_from:
         top = top_n_per_window(_expand(stretches, [key], slide, count_col), key, n, count_col,
                                rank_col=rank_col)
