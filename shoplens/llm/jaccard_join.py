@@ -76,8 +76,8 @@ def shells(percent: int, most: int = 1 << 40) -> tuple[np.ndarray, np.ndarray]:
     return np.array(limits), np.array(parts)
 
 
-def part_signatures(found: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of the parts of every set, and the text that each belongs to.
+def part_signatures(found: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """Signatures of the parts of every set in order, the text of each, and whether it is a first part.
 
     A set near the lower edge of its shell is also cut as the shell below does,
     since it may link with a set from there.  Linked sets agree in a part at least.
@@ -97,36 +97,43 @@ def part_signatures(found: np.ndarray, first: np.ndarray, percent: int) -> tuple
     np.add.at(sums, place, token)
     of = np.repeat(np.arange(len(text)), parts[shell])
     part = np.arange(len(sums)) - base[of]
-    return mixed(sums + mixed((shell[of] * (1 << 40) + part + 1).astype(np.uint64))), text[of]
+    return mixed(sums + mixed((shell[of] * (1 << 40) + part + 1).astype(np.uint64))), text[of], part == 0
 
 
-SIGNATURES = {"signature": np.uint64, "node": np.int64}
+SIGNATURES = {"signature": np.uint64, "before": np.uint64, "node": np.int64}
 
 
 def pack_signatures(size: int, percent: int):
-    """Task: part signatures of all texts, packed by shard."""
+    """Task: part signatures of all texts, each with the one before it, packed by shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node, marks, nodes = np.asarray(batch["node"]), [], []
+            node, marks, before, nodes = np.asarray(batch["node"]), [], [], []
             for block in text_blocks(batch["text"]):
-                found, text = part_signatures(*shingle_sets(block, size), percent)
-                marks.append(found)
+                found, text, starts = part_signatures(*shingle_sets(block, size), percent)
                 nodes.append(node[text + block.first])
+                marks.append(found)
+                before.append(np.where(starts, nodes[-1].view(np.uint64), np.roll(found, 1)))
             if marks:
                 marks = np.concatenate(marks)
-                yield shards.pack(marks, {"signature": marks, "node": np.concatenate(nodes)})
+                yield shards.pack(marks, {"signature": marks, "before": np.concatenate(before),
+                                          "node": np.concatenate(nodes)})
     return run
 
 
 def link_to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task: join every document to the first one with the same signature."""
+    """Task: join every document to the first one with the same signature.
+
+    Two documents that also agree in the part before are joined there already, so
+    near copies get a link for each stretch of equal parts, not for each part.
+    """
     rows = shards.unpack(batches, SIGNATURES)
     order = np.lexsort((rows["node"], rows["signature"]))
-    mark, node = rows["signature"][order], rows["node"][order]
+    mark, before, node = (rows[name][order] for name in SIGNATURES)
     new = np.ones(len(mark), bool)
     new[1:] = mark[1:] != mark[:-1]
-    head = node[np.maximum.accumulate(np.where(new, np.arange(len(mark)), 0))] if len(mark) else node
-    pairs = np.unique(np.stack([head, node], 1)[head != node], axis=0)
+    head = np.maximum.accumulate(np.where(new, np.arange(len(mark)), 0))
+    fresh = (node[head] != node) & (before[head] != before)
+    pairs = np.unique(np.stack([node[head][fresh], node[fresh]], 1), axis=0)
     yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
