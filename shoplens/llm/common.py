@@ -85,3 +85,8 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", "text").alias("key"),
                        F.coalesce("doc_id", F.lit(LAST_ID)).alias("rank"),
                        F.coalesce("text", F.lit("")).alias("text"))
+
+
+def held_out() -> F.Column:
+    """Rows that no model learns from: a fifth of the ids by checksum, and rows without id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
