@@ -54,18 +54,15 @@ def components(edges: DataFrame, purpose: str = "components") -> DataFrame:
     rounds grow with the logarithm of a component's diameter in practice.  Labels
     are written to the shared folder each round; nothing is collected.
     """
-    both = edges.select(F.col("a").alias("id"), F.col("b").alias("other"))
-    both = stored(both.union(both.select("other", "id")).filter("id <> other").distinct(),
-                  f"{purpose}-edges")
-    labels = stored(both.groupBy("id").agg(F.least("id", F.min("other")).alias("component")),
-                    f"{purpose}-labels")
+    both = edges.select(F.explode(F.array(*[
+        F.struct(F.col(x).alias("id"), F.col(y).alias("other")) for x in "ab" for y in "ab"])).alias("e"))
+    both = stored(both.select("e.*").distinct(), f"{purpose}-edges")     # every node is its own neighbour
+    labels = stored(both.groupBy("id").agg(F.min("other").alias("component")), f"{purpose}-labels")
     while True:
-        near = (both.join(labels.select(F.col("id").alias("other"), "component"), "other")
-                .groupBy("id").agg(F.min("component").alias("near")))
-        lower = labels.join(near, "id").select(
-            "id", F.least("component", "near").alias("next"), F.col("component").alias("old"))
+        near = (both.join(labels.select(F.col("id").alias("other"), "component"), "other").groupBy("id").agg(
+            F.min("component").alias("next"), F.min(F.expr("if(other = id, component, null)")).alias("old")))
         jump = labels.select(F.col("id").alias("next"), F.col("component").alias("jumped"))
-        moved = stored(lower.join(jump, "next", "left").select(
+        moved = stored(near.join(jump, "next").select(
             "id", F.least("next", "jumped").alias("component"), "old"), f"{purpose}-labels")
         labels = moved.select("id", "component")
         if moved.filter("component <> old").isEmpty():

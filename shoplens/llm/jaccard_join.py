@@ -59,30 +59,34 @@ def describe_sets(size: int):
 
 
 @cache
-def shells(percent: int, most: int = 1 << 40) -> tuple[np.ndarray, np.ndarray]:
+def shells(percent: int, most: int = 1 << 40) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lower size limits of the shells around the empty set, and the parts that each cuts its sets into.
 
     Sets link when ``percent`` * union <= 100 * intersection, that is when their symmetric
     difference is at most (100 - percent) / (100 + percent) of the sum of their sizes.  A
-    shell has one part more than any difference between linked sets whose smaller one lies in it.
+    shell has more parts than any difference between linked sets whose smaller one lies
+    in it, with some to spare for parts that stay empty.  Also returns that difference.
     """
-    limits, parts, low = [], [], 1
+    limits, differences, low = [], [], 1
     while low < most:
         high = max(low + 1, low * 4 // 3)
         largest = (high - 1) * 100 // percent
         limits.append(low)
-        parts.append((100 - percent) * (high - 1 + largest) // (100 + percent) + 1)
+        differences.append((100 - percent) * (high - 1 + largest) // (100 + percent))
         low = high
-    return np.array(limits), np.array(parts)
+    differences = np.array(differences)
+    return np.array(limits), np.where(differences, differences + differences // 20 + 2, 1), differences
 
 
 def part_signatures(found: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
-    """Signatures of the parts of every set in order, the text of each, and whether it is a first part.
+    """Signatures of the parts of every set in order, the text of each, and whether the one before is missing.
 
     A set near the lower edge of its shell is also cut as the shell below does,
     since it may link with a set from there.  Linked sets agree in a part at least.
+    Empty parts say nothing and are left out, unless a set has so few others
+    that all of them may differ from a linked set's.
     """
-    limits, parts = shells(percent)
+    limits, parts, differences = shells(percent)
     size = np.diff(first)
     own = np.searchsorted(limits, size, "right") - 1
     lower = (own > 0) & (size * percent <= 100 * (limits[np.maximum(own, 0)] - 1))
@@ -95,9 +99,14 @@ def part_signatures(found: np.ndarray, first: np.ndarray, percent: int) -> tuple
     place = base[which] + ((token >> np.uint64(33)) % parts[shell][which].astype(np.uint64)).astype(np.int64)
     sums = np.zeros(base[-1], np.uint64)
     np.add.at(sums, place, token)
+    filled = np.bincount(place, minlength=len(sums)) > 0
     of = np.repeat(np.arange(len(text)), parts[shell])
     part = np.arange(len(sums)) - base[of]
-    return mixed(sums + mixed((shell[of] * (1 << 40) + part + 1).astype(np.uint64))), text[of], part == 0
+    few = np.bincount(of, filled, len(text)) <= differences[shell]
+    sent = filled | few[of]
+    alone = (part == 0) | ~np.roll(sent, 1)
+    marks = mixed(sums + mixed((shell[of] * (1 << 40) + part + 1).astype(np.uint64)))
+    return marks[sent], text[of[sent]], alone[sent]
 
 
 SIGNATURES = {"signature": np.uint64, "before": np.uint64, "node": np.int64}
