@@ -9,14 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.arrays import LOWER, Block, Rolling, byte_values, find_words, text_blocks
+from shoplens.llm.arrays import LOWER, TERM_BYTES, Block, Rolling, byte_values, find_words, text_blocks
 from shoplens.llm.common import held_out, read_documents
 
 # Word beginnings that are features besides the word itself, in bytes, and slots of the weight table.
 PREFIXES, SLOTS = (4, 5, 6), 1 << 18
-# Labelled rows of each class that reach the driver, at most, and training texts a feature must occur in.
-SAMPLE_ROWS, LEAST_TEXTS = 2000, 4
-EPOCHS, BATCH, RATE = 12, 128, 0.3
+# Labelled rows of each class that reach the driver, at most.
+SAMPLE_ROWS = 2000
+# A feature counts if toxic texts hold it this many times, and so many standard deviations more often than by chance.
+LEAST_TEXTS, LEAST_DEVIATIONS = 3, 4.0
+EPOCHS, BATCH, RATE = 12, 128, 0.5
 SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
 
 
@@ -26,7 +28,7 @@ def sentences(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     A sentence ends with a full stop, exclamation or question mark, line break, or the text.
     """
     block = Block(block.first, block.last, LOWER[block.data], block.offsets)
-    words, rolling = find_words(block), Rolling(byte_values(block.data))
+    words, rolling = find_words(block, TERM_BYTES), Rolling(byte_values(block.data))
     features = [words.hashes, *(rolling.runs(words.starts, np.minimum(words.starts + k, words.ends)) for k in PREFIXES)]
     features = np.stack([(f >> np.uint64(20)) % np.uint64(SLOTS) for f in features], 1).astype(np.int32)
     ends = np.concatenate([[0], np.cumsum(SENTENCE_END[block.data])])
@@ -58,11 +60,12 @@ def train(texts: list[str], toxic: list[int], seed: int = 1) -> tuple[np.ndarray
         bounds = np.searchsorted(text, np.arange(block.last - block.first + 1))
         word = np.append(first, len(features))
         parts += [(features[word[a]:word[b]], first[a:b] - word[a]) for a, b in zip(bounds, bounds[1:])]
-    seen = np.zeros(SLOTS, np.int32)
-    for features, _ in parts:
-        seen[np.unique(features)] += 1
+    seen = np.zeros((2, SLOTS))
+    for (features, _), label in zip(parts, toxic):
+        seen[int(label), np.unique(features)] += 1
+    chance = seen.sum(0) * truth.mean()
+    usable = (seen[1] >= LEAST_TEXTS) & (seen[1] - chance > LEAST_DEVIATIONS * np.sqrt(chance * (1 - truth.mean())))
     weights, slopes, bias, bias_slope = np.zeros(SLOTS), np.full(SLOTS, 1e-6), -6.0, 1e-6
-    usable = seen >= LEAST_TEXTS
     for _ in range(EPOCHS):
         for rows in np.array_split(rng.permutation(len(parts)), max(1, len(parts) // BATCH)):
             rows = [r for r in rows if len(parts[r][0])]
@@ -74,7 +77,7 @@ def train(texts: list[str], toxic: list[int], seed: int = 1) -> tuple[np.ndarray
             text = np.repeat(np.arange(len(rows)), [len(parts[r][1]) for r in rows])
             odds = sentence_odds(weights, bias, features, first)
             whole = np.clip(any_of(odds, text, len(rows)), 1e-9, 1)
-            error = np.where(truth[rows] == 1, -(1 - whole) / whole, 1.0)[text] / (1 + np.exp(-odds))
+            error = np.where(truth[rows] == 1, -(1 - whole) / whole, 1.0)[text] * np.exp(-np.logaddexp(0, -odds))
             slope = np.bincount(features.ravel(), np.repeat(np.repeat(error, np.diff(np.append(first, len(features)))),
                                                             features.shape[1]), SLOTS) * usable
             slopes += slope ** 2
