@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import cut_lineage
+
 
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
@@ -175,8 +177,9 @@ def rank_in_window(counts: DataFrame, key: str, count_col: str = "view_count",
     spark = counts.sparkSession
     pieces = pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(window_col), F.col(count_col).desc(), F.col(key).asc()]
-    sliced = counts.repartitionByRange(pieces, *order).withColumn("_piece",
-                                                                  F.spark_partition_id())
+    # Stored once: both uses below must see the same slices, whatever Spark recomputes.
+    sliced = cut_lineage(counts.repartitionByRange(pieces, *order).withColumn(
+        "_piece", F.spark_partition_id()))
     local = Window.partitionBy("_piece", window_col).orderBy(F.col(count_col).desc(),
                                                              F.col(key).asc())
     numbered = sliced.withColumn("_local", F.row_number().over(local))

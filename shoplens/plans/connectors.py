@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.session import scratch_path
 from shoplens.sources.tables import read_table
 from shoplens.streaming.sinks import labelled_console, publish_lines
 from shoplens.streaming.sources import kafka_lines
@@ -27,17 +28,19 @@ def labelled(df: DataFrame, label: str, line) -> DataFrame:
     return df.select(F.lit(label).alias("label"), "seq", line.alias("line"))
 
 
-def labelled_console_echo(spark: SparkSession, root: str, rows: int = 20) -> DataFrame:
-    """Print every feed under its own label and return all labelled rows.
+def labelled_console_echo(spark: SparkSession, root: str, rows: int | None = None) -> DataFrame:
+    """Write every row of every feed as text under its label and return all labelled rows.
 
-    The console shows the first ``rows`` of each feed; the returned
-    DataFrame holds every row of every feed, tagged with its label.
+    The lines go to one text file set in the shared scratch folder, written by all
+    tasks.  Pass ``rows`` to also preview that many of each feed on the console.
     """
     out = None
     for name in FEEDS:
         tagged = labelled(read_table(spark, root, name), name, _line_of(name))
-        labelled_console(tagged.drop("label"), name, rows=rows)
+        if rows:
+            labelled_console(tagged.drop("label"), name, rows=rows)
         out = tagged if out is None else out.unionByName(tagged)
+    out.select(F.concat_ws("> ", "label", "line")).write.text(scratch_path(spark, "echo"))
     return out
 
 

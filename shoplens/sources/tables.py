@@ -25,20 +25,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The ``seq, value`` rows of a raw line feed, spread over the cluster's cores.
-
-    Parsing text is CPU-bound.  A feed stored as few large row groups scans
-    as fewer tasks than there are cores; such a scan is spread evenly first.
-    A large feed already scans as many tasks and is left as it is, so no
-    shuffle is added where the scan is parallel anyway.
-    """
-    lines = read_table(spark, root, name).select("seq", "value")
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = lines.rdd.getNumPartitions()
-    except NotImplementedError:
-        return lines
-    return lines.repartition(cores) if splits < cores else lines
+    """The ``seq, value`` rows of a raw line feed."""
+    return read_table(spark, root, name).select("seq", "value")
 
 
 def read_text_feed(spark: SparkSession, path: str) -> DataFrame:

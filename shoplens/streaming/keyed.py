@@ -28,6 +28,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STATE_SCHEMA = "carry string, buffer string"
 
 
+# Later event times do not fit a timestamp; such rows are set aside with the late ones.
+LAST_SECOND = 9_000_000_000_000
+
+
 def _plain(value):
     """A JSON-friendly Python value from a pandas cell (NaN becomes None)."""
     if value is None:
@@ -62,7 +66,7 @@ def run_keyed(step, flush, ordering, deadline, columns):
         for batch in batches:
             for raw in batch.to_dict("records"):
                 row = {k: _plain(v) for k, v in raw.items() if k != "event_ts"}
-                if row["t"] * 1000 < watermark:
+                if row["t"] * 1000 < watermark or row["t"] > LAST_SECOND:
                     out.append({"kind": "dropped", "dropped_seq": row["seq"],
                                 "dropped_side": row.get("side")})
                 else:

@@ -30,14 +30,14 @@ from shoplens.operators.reconcile import (MATCHED, RESULT_COLUMNS, SUPERSEDED, U
                                           UNMATCHED_RECEIPT)
 from shoplens.streaming.keyed import STATE_SCHEMA, run_keyed
 from shoplens.streaming.sinks import write_batch
-from shoplens.streaming.windows import EVENT_TS, with_event_time
+from shoplens.streaming.windows import EVENT_TS, keep_after_watermark, undated, with_event_time
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESULT_OUT = ("kind string, tx_id string, status string, pay_seq bigint, order_id bigint, "
               "event_type string, pay_time bigint, receipt_seq bigint, pay_channel string, "
               "receipt_time bigint, dropped_seq bigint, dropped_side string")
-PAY, RECEIPT = "payment", "receipt"
+PAY, RECEIPT = "order_log", "receipt_log"
 
 
 def _columns(schema: str) -> list[str]:
@@ -99,20 +99,20 @@ def reconcile_stream(orders: DataFrame, receipts: DataFrame, delay: int = 1,
     Every order row advances the order stream's event time; only rows with
     a transaction id take part in matching.
     """
-    pays = with_event_time(orders, delay).where(
-        F.when(F.coalesce(F.col("tx_id") != F.lit(""), F.lit(False)),
-               F.col(EVENT_TS)).isNotNull())
+    pays = keep_after_watermark(with_event_time(orders, delay, beyond=0),
+                                F.coalesce(F.col("tx_id") != F.lit(""), F.lit(False)))
     pays = pays.select("tx_id", F.lit(None).cast("bigint").alias("solo"),
                        F.lit(PAY).alias("side"), "seq", F.col("event_time").alias("t"),
                        "order_id", "event_type", F.lit(None).cast("string").alias("pay_channel"),
                        EVENT_TS)
-    recs = with_event_time(receipts, delay)
+    recs = with_event_time(receipts, delay, beyond=0)
     has_id = F.coalesce(F.col("tx_id") != F.lit(""), F.lit(False))
     recs = recs.select("tx_id", F.when(~has_id, F.col("seq")).alias("solo"),
                        F.lit(RECEIPT).alias("side"), "seq", F.col("event_time").alias("t"),
-                       F.lit(None).cast("bigint").alias("order_id"),
+                       F.lit(0).cast("bigint").alias("order_id"),   # a null would turn all ids into floats
                        F.lit(None).cast("string").alias("event_type"), "pay_channel", EVENT_TS)
     merged = pays.unionByName(recs)
+    merged = merged.select(*[c for c in merged.columns if c != EVENT_TS], undated(delay))
     return merged.groupBy("tx_id", "solo").applyInPandasWithState(
         reconcile_state_fn(tolerance), RESULT_OUT, STATE_SCHEMA, "append", "EventTimeTimeout")
 

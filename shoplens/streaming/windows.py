@@ -23,17 +23,35 @@ from shoplens.operators.windows import top_n_per_window
 from shoplens.plans.items import ITEM_DELAY, ITEM_SLIDE, ITEM_TOP_N, ITEM_WINDOW
 from shoplens.plans.urls import URL_DELAY, URL_SLIDE, URL_TOP_N, URL_WINDOW
 from shoplens.sources.lines import access_events, behavior_events
+from shoplens.streaming.keyed import LAST_SECOND
 from shoplens.streaming.sinks import write_batch
 
 EVENT_TS = "event_ts"
 
 
-def with_event_time(events: DataFrame, delay: int, time_col: str = "event_time") -> DataFrame:
-    """Add the event-time column ``event_ts`` and a watermark trailing it by ``delay`` s."""
-    return (events.withColumn(EVENT_TS, F.timestamp_seconds(F.col(time_col)))
+def with_event_time(events: DataFrame, delay: int, time_col: str = "event_time",
+                    beyond: int | None = None) -> DataFrame:
+    """Add the event-time column ``event_ts`` and a watermark trailing it by ``delay`` s.
+
+    Times that no timestamp can hold become ``beyond``; a null takes the row out of every window.
+    """
+    held = F.col(time_col).between(-LAST_SECOND, LAST_SECOND)
+    seconds = F.when(held, F.col(time_col)).otherwise(F.lit(beyond).cast("bigint"))
+    return (events.withColumn(EVENT_TS, F.timestamp_seconds(seconds))
             .withWatermark(EVENT_TS, f"{delay} seconds"))
 
 
+def undated(delay: int) -> Column:
+    """An empty ``event_ts`` that still carries the watermark, for jobs that judge lateness themselves.
+
+    Spark removes rows at or behind the watermark before a keyed state function sees them, even
+    rows that are on time.  Without a time in the column there is nothing to remove by.
+    The condition is never true, but Spark cannot tell and keeps the column.
+    """
+    never = F.when(F.col("seq") < F.lit(-1), F.col(EVENT_TS))
+    return never.alias(EVENT_TS, metadata={"spark.watermarkDelayMs": delay * 1000})
+
+
 def keep_after_watermark(events: DataFrame, predicate: Column) -> DataFrame:
     """Filter rows without letting the filter move below the watermark."""
     return events.where(F.when(predicate, F.col(EVENT_TS)).isNotNull())
