@@ -12,6 +12,7 @@ from shoplens.streaming.reconcile import start_reconcile
 from shoplens.streaming.sinks import read_batches
 from shoplens.streaming.sources import LINE_SCHEMA, ORDER_SCHEMA, RECEIPT_SCHEMA, file_feed
 
+# All rows, log-ins and addresses are made up for the tests.
 FAR = 10_000_000
 
 
