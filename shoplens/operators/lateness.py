@@ -62,7 +62,8 @@ def closed_window_count(time_col: Column, max_earlier: Column, size: int, slide:
     def floor_div(c: Column) -> Column:
         return ((c - F.pmod(c, F.lit(slide).cast("bigint"))) / F.lit(slide)).cast("bigint")
 
-    limit = F.least(time_col + F.lit(size), max_earlier - F.lit(delay))
+    # An end beyond 64 bits is null, which least() leaves out: no clock gets there.
+    limit = F.least(F.try_add(time_col, F.lit(size)), max_earlier - F.lit(delay))
     closed = floor_div(limit) - floor_div(time_col)
     return F.greatest(closed, F.lit(0)).cast("int")
 

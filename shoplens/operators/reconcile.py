@@ -31,7 +31,7 @@ _PAY, _RECEIPT = 0, 1
 
 
 def _has_id(col: Column) -> Column:
-    return F.coalesce(col != F.lit(""), F.lit(False))
+    return col.isNotNull() & (col != F.lit(""))
 
 
 def _sequence_rows(payments: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -105,7 +105,8 @@ def reconcile(payments: DataFrame, receipts: DataFrame, tolerance: int = 3,
     tol = F.lit(tolerance)
     width = F.lit(bucket).cast("bigint")
     rows = _sequence_rows(payments, receipts)
-    start = F.col("_t") - F.pmod(F.col("_t"), width)
+    # Rows without a time share a bucket; never null, the bucket needs no filter before joins.
+    start = F.coalesce(F.col("_t") - F.pmod(F.col("_t"), width), F.lit(0).cast("bigint"))
     # Each row lands in its own bucket (_g = 0).  Rows near a bucket end are
     # also the previous rows of the next bucket's first rows (_g = -1); rows
     # near a bucket start are also the next rows of the previous bucket's
@@ -131,11 +132,14 @@ def reconcile(payments: DataFrame, receipts: DataFrame, tolerance: int = 3,
     step3 = step2.withColumn("_start", start_rn).where(is_real)
 
     # Runs crossing a bucket edge: the length of the run open at the end of
-    # each bucket, chained through the buckets a run spans.
+    # each bucket, chained through the buckets a run spans.  The summary takes
+    # a bucket's first row whole: with the same columns as the rows themselves,
+    # it reads the shuffle they have already been through.
+    whole = F.struct("_linked", *_NEXT)
     summary = step3.groupBy("tx_id", "_b").agg(
         F.count(F.lit(1)).alias("_cnt"),
         F.max(F.when(~F.col("_linked"), F.col("_rn"))).alias("_last_start"),
-        F.min_by("_linked", "_rn").alias("_first_linked"),
+        F.min_by(whole, "_rn")["_linked"].alias("_first_linked"),
         F.max("_t").alias("_max_t"))
     edge = summary.where(F.col("_first_linked")
                          | (F.col("_max_t") >= F.col("_b") + width - tol))

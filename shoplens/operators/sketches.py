@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.operators.windows import pane_start, stretches_from_panes, top_n_from_stretches
+from shoplens.operators.windows import (
+    pane_start, stretches_from_panes, top_n_from_stretches, window_ends)
 
 
 # Ship this module's task-side functions by value, so executors need not
@@ -122,11 +123,9 @@ def approx_top_n_per_window(events: DataFrame, key: str, n: int, size: int, slid
     panes = summaries.groupBy("pane").agg(
         F.sum(F.when(F.col(key).isNull(), F.col("cnt"))).alias("_n"),
         F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("cnt"))), F.lit(0)).alias("_s"))
-    mass = stretches_from_panes(panes.where(F.col("_n") > 0), [], size, slide, ("_n", "_s"))
-    step = F.lit(slide).cast("bigint")
-    per_window = mass.select(F.explode(F.sequence("_at", F.col("_until") - step, step))
-                             .alias("window_end"), F.col("_level").alias("_n"),
-                             F.col("_level__s").alias("_s"))
+    per_window = (panes.select(F.explode(window_ends(F.col("pane"), size, slide))
+                               .alias("window_end"), "_n", "_s")
+                  .groupBy("window_end").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s")))
     slack = F.floor((F.col("_n") - F.col("_s")) / F.lit(capacity + 1))
     return (top.join(per_window, "window_end")
             .select("window_end", "rank", key,

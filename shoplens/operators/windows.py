@@ -24,14 +24,17 @@ from pyspark.sql import functions as F
 
 from shoplens.session import cut_lineage
 
+# Windows per time slice: one task holds a key's change points of one slice.
+SLICE_WINDOWS = 64
+
 
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
 def pane_start(time_col: Column, slide: int) -> Column:
-    """Start of the ``slide``-long pane holding ``time_col`` (floor to a multiple)."""
-    return time_col - F.pmod(time_col, F.lit(slide).cast("bigint"))
+    """Start of the ``slide``-long pane holding ``time_col`` (floor to a multiple; null below 64 bits)."""
+    return F.try_subtract(time_col, F.pmod(time_col, F.lit(slide).cast("bigint")))
 
 
 def window_ends(pane: Column, size: int, slide: int) -> Column:
@@ -74,17 +77,31 @@ def stretches_from_panes(panes: DataFrame, keys: list[str], size: int, slide: in
 
     With several ``value_cols`` each gets its own running sum (``_level``
     for the first, ``_level_<col>`` for the others); a stretch is kept while
-    the first sum is positive.  With no keys, the sums run over all panes.
+    the first sum is positive.
+
+    The sums run per key and *time slice* (``SLICE_WINDOWS`` windows long), so
+    the history of one busy key is spread over many tasks.  A pane whose
+    windows reach into the next slice changes the sums of both, and stretches
+    end at slice edges.  Panes so near the limits of 64-bit time that the end
+    of a slice would overflow belong to no window.
     """
     step = F.lit(slide).cast("bigint")
     length = F.lit(size).cast("bigint")
+    span = F.lit(SLICE_WINDOWS * size).cast("bigint")
+    room = (SLICE_WINDOWS + 3) * size
     first, rest = value_cols[0], value_cols[1:]
-    enter = F.struct((F.col("pane") + step).alias("_at"), F.col(first).alias("_delta"),
+    begin, end = F.col("pane") + step, F.col("pane") + length + step
+    last = end - F.lit(1)
+    slices = F.sequence(begin - F.pmod(begin, span), last - F.pmod(last, span), span)
+    sliced = panes.where(F.col("pane").between(room - 2**63, 2**63 - 1 - room)).select(
+        *keys, "pane", *value_cols, F.explode(slices).alias("_slice"))
+    enter = F.struct(F.greatest(begin, "_slice").alias("_at"), F.col(first).alias("_delta"),
                      *[F.col(c).alias(f"_d_{c}") for c in rest])
-    leave = F.struct((F.col("pane") + length + step).alias("_at"), (-F.col(first)).alias("_delta"),
+    leave = F.struct(F.least(end, F.col("_slice") + span).alias("_at"),
+                     (-F.col(first)).alias("_delta"),
                      *[(-F.col(c)).alias(f"_d_{c}") for c in rest])
-    changes = panes.select(*keys, F.inline(F.array(enter, leave)))
-    by_time = (Window.partitionBy(*keys) if keys else Window).orderBy("_at")
+    changes = sliced.select(*keys, "_slice", F.inline(F.array(enter, leave)))
+    by_time = Window.partitionBy(*keys, "_slice").orderBy("_at")
     upto = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     extra = [F.sum(f"_d_{c}").over(upto).alias(f"_level_{c}") for c in rest]
     levels = changes.select(*keys, "_at", F.sum("_delta").over(upto).alias("_level"), *extra,

@@ -5,10 +5,9 @@
   and only the windows whose panes changed are re-ranked and replaced.
 * :class:`OrderOutcomesTable` keeps one outcome per order creation.  Its
   state is every create and pay row seen; a batch re-evaluates only the
-  orders it mentions and replaces their outcomes.
+  orders it mentions, on the days it can affect, and replaces their outcomes.
 
-Both tables are partitioned (by day or by order bucket) and rewritten one
-touched partition at a time.  Applying a batch twice changes nothing: rows
+Both tables are partitioned by day and rewritten one touched day at a time.  Applying a batch twice changes nothing: rows
 at or below the logged high-water mark of ``seq`` are skipped.
 """
 
@@ -21,20 +20,24 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.windows import pane_counts, top_n_per_window, window_ends
 from shoplens.plans.items import ITEM_SLIDE, ITEM_TOP_N, ITEM_WINDOW
-from shoplens.plans.orders import OUTCOME_COLUMNS, outcomes
+from shoplens.plans.orders import OUTCOME_COLUMNS, PAY_WITHIN, outcomes
 from shoplens.session import scratch_path
 from shoplens.sources.lines import behavior_events, page_views
 from shoplens.sources.partitioned import high_water_mark, read_or_none, record_batch, replace_rows
 from shoplens.sources.tables import read_table
 
 DAY = 86400
-ORDER_BUCKETS = 64
 
 
 def _day(col):
     return F.floor(col / F.lit(DAY)).cast("bigint")
 
 
+def _order_day(col):
+    """Day of an order event; events without a time are kept with day 0."""
+    return F.coalesce(_day(col), F.lit(0).cast("bigint"))
+
+
 def _fresh(batch: DataFrame, mark: int | None) -> DataFrame:
     return batch if mark is None else batch.where(F.col("seq") > F.lit(mark))
 
@@ -124,18 +127,21 @@ class OrderOutcomesTable:
         if high is None:
             return
         staging = os.path.join(self.path, "_staging", f"{low}-{high}")
-        bucket = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS))
         relevant = (fresh.where(F.col("event_type").isin("create", "pay"))
                     .select("seq", "order_id", "event_type", "event_time")
-                    .withColumn("bucket", bucket))
+                    .withColumn("day", _order_day(F.col("event_time"))))
         replace_rows(self.spark, self.events_path, os.path.join(staging, "events"), relevant,
-                     relevant.select("seq", "bucket"), ["seq"], "bucket")
-        touched = fresh.select("order_id").distinct().withColumn("bucket", bucket)
+                     relevant.select("seq", "day"), ["seq"], "day")
+        # A payment decides creations of its own day and, just after midnight, of the day before.
+        earliest = _order_day(F.col("event_time") - F.lit(PAY_WITHIN))
+        touched = relevant.select("order_id", F.explode(F.array("day", earliest)).alias("day")).distinct()
+        needed = touched.select("order_id", F.explode(F.array("day", F.col("day") + 1)).alias("day")).distinct()
         events = self.spark.read.parquet(self.events_path).join(
-            touched, ["order_id", "bucket"], "left_semi")
-        updated = outcomes(events).withColumn("bucket", bucket)
+            needed, ["order_id", "day"], "left_semi").drop("day")
+        updated = outcomes(events).withColumn("day", _order_day(F.col("create_time"))).join(
+            touched, ["order_id", "day"], "left_semi")
         replace_rows(self.spark, self.outcomes_path, os.path.join(staging, "outcomes"),
-                     updated.select(*OUTCOME_COLUMNS, "bucket"), touched, ["order_id"], "bucket")
+                     updated.select(*OUTCOME_COLUMNS, "day"), touched, ["order_id"], "day")
         record_batch(self.spark, self.log_path, low, high)
 
 

@@ -21,10 +21,15 @@ from pyspark.sql import types as T
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    """The Parquet table at ``path``, or None when nothing was written there yet.
+
+    A folder without data files counts as nothing written; any other error is raised.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FEEDS = ("behavior_log", "access_log", "login_log", "order_log", "receipt_log")
@@ -32,9 +32,16 @@ def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
     """A raw text feed (one event per line) as ``seq, value`` rows.
 
-    ``seq`` follows the order of the lines within and across the files of
-    ``path``: it is increasing (not dense), so ordering by it replays the
-    feed in arrival order.
+    ``seq`` follows arrival: files by modification time, then name, and the
+    lines of a file in order.  It is increasing, not dense.  Its upper bits
+    rank the pieces that files are read in (one small row each), its lower bits
+    are the line's position in its task, which Spark's increasing id holds there.
     """
-    lines = spark.read.text(path)
-    return lines.select(F.monotonically_increasing_id().alias("seq"), "value")
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    piece = F.struct("_metadata.file_modification_time", "_metadata.file_path",
+                     "_metadata.file_block_start")
+    lines = spark.read.text(path).select("value", piece.alias("piece"), position.alias("position"))
+    ranks = lines.select("piece").distinct().withColumn(
+        "rank", F.row_number().over(Window.orderBy("piece")).cast("bigint"))
+    return lines.join(ranks, "piece").select(
+        (F.shiftleft("rank", 33) + F.col("position")).alias("seq"), "value")
