@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.patterns import consecutive_pairs
+from shoplens.operators.runs import PART, join_runs, mark_runs
 from shoplens.plans.ingest import LOGIN_EVENTS_SQL
 from shoplens.sources.lines import login_events
 from shoplens.sources.tables import read_lines
@@ -14,6 +15,7 @@ LOGIN_WITHIN = 10       # seconds: the second failure must come sooner than this
 # The warning text, "two consecutive failed logins within 2 s"; the limit in
 # force is LOGIN_WITHIN, the text is kept as the shop's consoles show it.
 WARNING_MSG = "2s内连续登录2次失败"
+BREAKIN_FAILURES = 2    # rapid failures before a success that make it suspicious
 
 
 def failure_warnings(logins: DataFrame, within: int = LOGIN_WITHIN,
@@ -53,6 +55,29 @@ def attack_sources(logins: DataFrame, warnings: DataFrame) -> DataFrame:
         "user_id", "warnings", "failures", "distinct_ips", "first_fail_time", "last_fail_time")
 
 
+def breakin_alerts(logins: DataFrame, within: int = LOGIN_WITHIN, least: int = BREAKIN_FAILURES,
+                   bucket: int | None = None) -> DataFrame:
+    """Successes of ``logins`` that end a streak of at least ``least`` rapid failures.
+
+    Each failure comes less than ``within`` seconds before the next event of the user; anything but
+    ``fail``, matched exactly, ends a streak.  Addresses are counted from one row per address and
+    part of a streak, so a long attack from many machines is never held in one place.
+    """
+    failed = F.col("event_type") == F.lit("fail")
+    marked = mark_runs(logins.select("seq", "user_id", "ip", "event_type", "event_time"), ["user_id"], within,
+                       failed, bucket)
+    success = F.when(F.col("event_type") == F.lit("success"), F.struct("seq", "event_time", "ip"))
+    parts = marked.groupBy("user_id", *PART, F.when(failed, F.col("ip")).alias("fail_ip")).agg(
+        F.count_if(failed).alias("failures"), F.min(F.when(failed, F.col("event_time"))).alias("first_fail_time"),
+        F.max(success).alias("success"))
+    streaks = join_runs(parts, ["user_id"]).groupBy("user_id", "_run").agg(
+        F.sum("failures").alias("failures"), F.min("first_fail_time").alias("first_fail_time"),
+        F.max("success").alias("success"), F.count_distinct("fail_ip").alias("fail_ips"))
+    return streaks.where(F.col("success").isNotNull() & (F.col("failures") >= F.lit(least))).select(
+        "user_id", F.col("success.seq").alias("success_seq"), F.col("success.event_time").alias("success_time"),
+        F.col("success.ip").alias("success_ip"), "first_fail_time", "failures", "fail_ips")
+
+
 def _logins(spark: SparkSession, root: str) -> DataFrame:
     lines = read_lines(spark, root, "login_log")
     return login_events(lines).select("seq", "user_id", "ip", "event_type", "event_time")
@@ -74,6 +99,11 @@ def login_attack_sources(spark: SparkSession, root: str) -> DataFrame:
     return attack_sources(logins, failure_warnings(logins))
 
 
+def login_breakin_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Logins that succeeded right after a streak of rapid failures: a guessed password may have worked."""
+    return breakin_alerts(_logins(spark, root))
+
+
 # Result SQL (DuckDB): neighbours found with a single ordered window per user.
 LOGIN_FAILURE_WARNINGS_SQL = f"""
 SELECT user_id, seq AS first_seq, next_seq AS last_seq, event_time AS first_fail_time,
@@ -101,3 +131,16 @@ FROM ({LOGIN_WARNING_USER_COUNTS_SQL}) c
 JOIN (SELECT f.user_id, count(*) AS failures, count(DISTINCT l.ip) AS distinct_ips
       FROM f JOIN l USING (seq) GROUP BY f.user_id) s USING (user_id)
 """
+
+LOGIN_BREAKIN_ALERTS_SQL = f"""
+WITH e AS (
+  SELECT *, CASE WHEN lag(event_type) OVER w = 'fail' AND event_time - lag(event_time) OVER w < {LOGIN_WITHIN}
+                 THEN 0 ELSE 1 END AS fresh
+  FROM ({LOGIN_EVENTS_SQL}) WINDOW w AS (PARTITION BY user_id ORDER BY event_time, seq)),
+r AS (SELECT *, sum(fresh) OVER (PARTITION BY user_id ORDER BY event_time, seq) AS run FROM e)
+SELECT s.user_id, s.seq AS success_seq, s.event_time AS success_time, s.ip AS success_ip,
+       min(f.event_time) AS first_fail_time, count(*) AS failures, count(DISTINCT f.ip) AS fail_ips
+FROM r s JOIN r f ON f.user_id = s.user_id AND f.run = s.run AND f.event_type = 'fail'
+WHERE s.event_type = 'success'
+GROUP BY ALL HAVING count(*) >= {BREAKIN_FAILURES}
+"""

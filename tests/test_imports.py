@@ -21,6 +21,7 @@ MODULES = [
     "shoplens.operators.sketches", "shoplens.plans.ingest", "shoplens.plans.items",
     "shoplens.plans.urls", "shoplens.plans.logins", "shoplens.plans.orders",
     "shoplens.plans.payments", "shoplens.plans.merges", "shoplens.plans.connectors",
+    "shoplens.operators.runs", "shoplens.plans.visits", "shoplens.plans.funnel", "shoplens.plans.settlement",
     "shoplens.streaming.sources", "shoplens.streaming.sinks", "shoplens.streaming.windows",
     "shoplens.streaming.ingest", "shoplens.streaming.keyed", "shoplens.streaming.patterns",
     "shoplens.streaming.reconcile",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import ingest, items, logins, orders, payments, urls
+from shoplens.plans import funnel, ingest, items, logins, orders, payments, settlement, urls, visits
 from tests.conftest import canonical, data_dir, duck
 
 CASES = {
@@ -31,6 +31,10 @@ CASES = {
     "login_warning_user_counts": (logins.login_warning_user_counts,
                                   logins.LOGIN_WARNING_USER_COUNTS_SQL),
     "login_attack_sources": (logins.login_attack_sources, logins.LOGIN_ATTACK_SOURCES_SQL),
+    "login_breakin_alerts": (logins.login_breakin_alerts, logins.LOGIN_BREAKIN_ALERTS_SQL),
+    "web_visits": (visits.web_visits, visits.WEB_VISITS_SQL),
+    "item_purchase_funnel": (funnel.item_purchase_funnel, funnel.ITEM_PURCHASE_FUNNEL_SQL),
+    "order_settlement": (settlement.order_settlement, settlement.ORDER_SETTLEMENT_SQL),
     "order_timeout_outcomes": (orders.order_timeout_outcomes, orders.ORDER_TIMEOUT_OUTCOMES_SQL),
     "orders_paid": (orders.orders_paid, orders.ORDERS_PAID_SQL),
     "orders_timed_out": (orders.orders_timed_out, orders.ORDERS_TIMED_OUT_SQL),
