@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.session import scratch_path
@@ -87,3 +87,16 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def held_out() -> F.Column:
     """Rows that no model learns from: a fifth of the ids by checksum, and rows without id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+
+
+def hashed_sample(rows: DataFrame, group: str, most: int) -> DataFrame:
+    """``rows`` with ``nth``: of each value of ``group``, the ``most`` rows whose ids have the smallest hashes.
+
+    A group's size tells which hashes can be among them, so a task that ranks a group
+    reads about twice ``most`` rows however large the group is.
+    """
+    sizes = broadcast_up_to(rows.groupBy(F.col(group).alias("of")).agg(F.count("*").alias("members")), 10_000)
+    place = (F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5) * F.col("members")
+    likely = rows.join(sizes, F.col(group) == F.col("of")).filter(place < 2 * most + 100).drop("of", "members")
+    order = Window.partitionBy(group).orderBy(F.xxhash64("doc_id"), "doc_id")
+    return likely.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= most)

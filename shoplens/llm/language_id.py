@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.arrays import LOWER, Block, ranges, text_blocks
-from shoplens.llm.common import held_out, read_documents
+from shoplens.llm.common import hashed_sample, held_out, read_documents
 
 # Bytes of a window, widths of the filters in bytes, and filters of each width.
 WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 12
@@ -113,13 +113,12 @@ def train(texts: list[str], labels: list[str], seed: int = 1) -> ByteNetwork:
 
 def training_sample(docs: DataFrame) -> DataFrame:
     """``text, lang``: short excerpts of at most ``SAMPLE_ROWS`` labelled rows of each language."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     span = F.greatest(F.lit(1), F.length("text") - WINDOW)
     excerpts = F.array(*[F.substring("text", (F.pmod(F.xxhash64("doc_id", F.lit(k)), span) + 1).cast("int"), F.lit(WINDOW))
                          for k in range(SAMPLE_WINDOWS)])
-    return (docs.filter(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select("doc_id", "lang", excerpts.alias("excerpts"))
-            .withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= SAMPLE_ROWS)
+    labelled = docs.filter(~held_out() & F.col("lang").isNotNull()).select(
+        "doc_id", "lang", excerpts.alias("excerpts"), F.col("text").rlike(r"\p{L}").alias("lettered"))
+    return (hashed_sample(labelled, "lang", SAMPLE_ROWS).filter("lettered")
             .orderBy("lang", "nth").select(F.explode("excerpts").alias("text"), "lang"))
 
 

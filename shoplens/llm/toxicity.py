@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.arrays import LOWER, TERM_BYTES, Block, Rolling, byte_values, find_words, text_blocks
-from shoplens.llm.common import held_out, read_documents
+from shoplens.llm.common import hashed_sample, held_out, read_documents, stored
 
 # Word beginnings that are features besides the word itself, in bytes, and slots of the weight table.
 PREFIXES, SLOTS = (4, 5, 6), 1 << 18
@@ -118,9 +118,9 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Returns ``doc_id, held_out, score, predicted, sentences``: the offending ones with
     their first byte in the text and their own score.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.filter("toxic in (0, 1)").join(docs.select("doc_id").distinct(), "doc_id").filter(~held_out())
-              .select("doc_id", "toxic", F.row_number().over(order).alias("nth")).filter(F.col("nth") <= SAMPLE_ROWS))
+    labelled = labels.filter("toxic in (0, 1)").filter(~held_out()).select("doc_id", "toxic")
+    known = stored(labelled.join(docs.select("doc_id"), "doc_id", "left_semi"), "labelled")
+    chosen = hashed_sample(known, "toxic", SAMPLE_ROWS)
     sample = (docs.select("doc_id", "text").filter("text is not null")
               .join(F.broadcast(chosen), "doc_id").orderBy("toxic", "nth").select("text", "toxic").collect())
     weights, bias = train([r["text"] for r in sample], [r["toxic"] for r in sample])
