@@ -1,12 +1,16 @@
-"""Continuous ingestion: parse arriving lines into a typed table and a quarantine table."""
+"""Continuous ingestion: number arriving lines, and parse them into typed and quarantine tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from shoplens.sources import lines as L
 from shoplens.streaming.sinks import write_batch
 
+# Lower bits of an arrival number that count the lines of one micro-batch; the upper ones hold its id.
+BATCH_BITS = 36
+
 PARSERS = {
     "behavior": (L.parse_behavior, L.BEHAVIOR_COLUMNS),
     "access": (L.parse_access_log, L.ACCESS_COLUMNS),
@@ -33,3 +37,31 @@ def start_ingest(lines: DataFrame, feed: str, events_path: str, quarantine_path:
     writer = (lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))
     return writer.start()
+
+
+def number_lines(lines: DataFrame, batch_id: int) -> DataFrame:
+    """``seq, value``: the lines of a micro-batch of ``text_feed`` numbered in order of arrival.
+
+    Spark's increasing id orders the lines of a piece; each piece is moved behind those before it, by
+    a table of one small row per piece.  The same files always get the same numbers.
+    """
+    before = Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = lines.groupBy("piece").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("lines")).select(
+        F.col("piece").alias("of"), (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(pieces, F.col("piece") == F.col("of")).select(
+        (F.lit(batch_id << BATCH_BITS) + F.col("position") + F.col("shift")).alias("seq"), "value")
+
+
+def start_landing(lines: DataFrame, feed_path: str, checkpoint: str, trigger: dict | None = None):
+    """Append the lines of ``text_feed`` to a raw feed table ``seq, value``.
+
+    Rows are written under the batch id, so a batch repeated after a stop replaces its own rows.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        placed = batch.withColumn("position", F.monotonically_increasing_id()).persist()
+        write_batch(number_lines(placed, batch_id), feed_path, batch_id)
+        placed.unpersist()
+
+    writer = (lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"availableNow": True})))
+    return writer.start()

@@ -68,7 +68,8 @@ def run_keyed(step, flush, ordering, deadline, columns):
                 row = {k: _plain(v) for k, v in raw.items() if k != "event_ts"}
                 if row["t"] * 1000 < watermark or row["t"] > LAST_SECOND:
                     out.append({"kind": "dropped", "dropped_seq": row["seq"],
-                                "dropped_side": row.get("side")})
+                                "dropped_side": row.get("side"), "dropped_kind": row.get("kind"),
+                                "dropped_key": key[0], "dropped_time": row["t"]})
                 else:
                     buffer.append(row)
         buffer.sort(key=ordering)

@@ -29,7 +29,8 @@ WARNING_OUT = ("kind string, user_id bigint, first_seq bigint, last_seq bigint,
                "first_fail_time bigint, last_fail_time bigint, warning_msg string, "
                "dropped_seq bigint, dropped_side string")
 OUTCOME_OUT = ("kind string, order_id bigint, create_seq bigint, create_time bigint, "
-               "pay_time bigint, result_msg string, dropped_seq bigint, dropped_side string")
+               "pay_time bigint, result_msg string, dropped_seq bigint, dropped_key bigint, "
+               "dropped_kind string, dropped_time bigint")
 
 
 def _columns(schema: str) -> list[str]:
@@ -91,7 +92,7 @@ def order_state_fn(within: int = PAY_WITHIN):
 
 
 def _start_split(results: DataFrame, main_path: str, dropped_path: str, main_columns: list[str],
-                 checkpoint: str, trigger: dict | None, split=None):
+                 checkpoint: str, trigger: dict | None, dropped_columns: dict[str, str], split=None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         main = batch.where(F.col("kind") != F.lit("dropped"))
@@ -100,7 +101,7 @@ def _start_split(results: DataFrame, main_path: str, dropped_path: str, main_col
         else:
             split(main, batch_id)
         write_batch(batch.where(F.col("kind") == F.lit("dropped"))
-                    .select(F.col("dropped_side").alias("feed"), F.col("dropped_seq").alias("seq")),
+                    .select(*[F.col(column).alias(name) for name, column in dropped_columns.items()]),
                     dropped_path, batch_id)
         batch.unpersist()
 
@@ -125,7 +126,7 @@ def start_login_warnings(lines: DataFrame, warnings_path: str, dropped_path: str
     columns = ["user_id", "first_seq", "last_seq", "first_fail_time", "last_fail_time",
                "warning_msg"]
     return _start_split(login_warnings_stream(lines, delay), warnings_path, dropped_path,
-                        columns, checkpoint, trigger)
+                        columns, checkpoint, trigger, {"feed": "dropped_side", "seq": "dropped_seq"})
 
 
 def order_outcomes_stream(orders: DataFrame, delay: int = 0,
@@ -142,7 +143,10 @@ def order_outcomes_stream(orders: DataFrame, delay: int = 0,
 def start_order_outcomes(orders: DataFrame, paid_path: str, timed_out_path: str,
                          dropped_path: str, checkpoint: str, delay: int = 0,
                          trigger: dict | None = None):
-    """The live order-timeout job: paid and timed-out outcomes to two tables."""
+    """The live order-timeout job: paid and timed-out outcomes to two tables.
+
+    Creations and payments that came too late go to a third, whole, so that they can be replayed.
+    """
     columns = ["order_id", "create_seq", "create_time", "pay_time", "result_msg"]
 
     def split(outcomes: DataFrame, batch_id: int) -> None:
@@ -152,4 +156,6 @@ def start_order_outcomes(orders: DataFrame, paid_path: str, timed_out_path: str,
                     timed_out_path, batch_id)
 
     return _start_split(order_outcomes_stream(orders, delay), paid_path, dropped_path, columns,
-                        checkpoint, trigger, split)
+                        checkpoint, trigger,
+                        {"seq": "dropped_seq", "order_id": "dropped_key", "event_type": "dropped_kind",
+                         "event_time": "dropped_time"}, split)

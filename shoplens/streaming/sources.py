@@ -38,13 +38,14 @@ def kafka_lines(spark: SparkSession, brokers: str, topic: str,
 
 
 def text_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Text files of raw lines as they land in ``folder``, as ``seq, value``.
+    """Lines of text files as they land in ``folder``, oldest file first, as ``value, piece``.
 
-    ``seq`` increases with the line's position within its micro-batch; files
-    are taken oldest first, so it follows arrival within each batch.
+    A line ends at a line feed only.  ``piece`` orders the pieces that files are read in: by
+    the file's modification time and name, then by place.  A stream cannot number its lines;
+    :func:`shoplens.streaming.ingest.start_landing` does so batch by batch.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.load(folder)
-    return lines.select(F.monotonically_increasing_id().alias("seq"), "value")
+    return reader.text(folder).select("value", F.struct(
+        "_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start").alias("piece"))

@@ -42,7 +42,9 @@ def test_orders_of_one_second_in_many_batches(spark, out):
     start_order_outcomes(land(spark, rows, ORDER_SCHEMA), out("paid"), out("late"), out("dropped"), out("ck")).awaitTermination()
     assert [r.create_seq for r in read_batches(spark, out("paid")).collect()] == [1]
     assert sorted(r.create_seq for r in read_batches(spark, out("late")).collect()) == [2, 3, 5]
-    assert sorted(r.seq for r in read_batches(spark, out("dropped")).collect()) == [6, 7]
+    assert sorted(tuple(r[c] for c in ("seq", "order_id", "event_type", "event_time"))
+                  for r in read_batches(spark, out("dropped")).collect()) == [
+        (6, 8, "create", 3500), (7, 7, "create", (1 << 63) - 1)]
 
 
 def test_a_login_at_the_limit_counts(spark, out):
