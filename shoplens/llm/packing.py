@@ -20,7 +20,7 @@ LENGTH, END_ID = 2048, 1
 STEPS = 128
 # Ranks within a length class are counted in this many slices.
 SLICES = 64
-CACHED_WORDS, BLOCK = 2_000_000, 4 << 20
+CACHED_WORDS, BLOCK = 2_000_000, 1 << 20
 
 SPACE = byte_class((0x20, 0x20), (0x09, 0x0D))
 LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))
