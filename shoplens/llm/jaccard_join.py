@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import shards
 from shoplens.llm.arrays import LOWER, Block, Rolling, find_words, mixed, ranges, text_blocks
-from shoplens.llm.common import components, read_documents, stored
+from shoplens.llm.common import broadcast_up_to, components, read_documents, stored
 
 # Documents without an id get a number above all ids, from their text.
 NO_ID = (1 << 63) - (1 << 41)
 # Documents of one region that a task compares with each other, half of them from each of two blocks.
 REGION_BLOCK = 1000
+# Below this similarity parts hold so few shingles that many unrelated texts agree in one.
+SELECTIVE = 90
+# Lists of so many ids at most are sent to every executor rather than shuffled with the texts.
+LISTED_IDS = 500_000
 
 
 def shingle_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,6 +113,58 @@ def part_signatures(found: np.ndarray, first: np.ndarray, percent: int) -> tuple
     return marks[sent], text[of[sent]], alone[sent]
 
 
+TOKENS = {"token": np.uint32, "mark": np.int32}
+COUNTS = {"mark": np.int32, "shared": np.int64}
+
+
+def pack_shingles(size: int):
+    """Task: 32 bits of every shingle with the mark of its text, packed by shard."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mark, tokens, marks = np.asarray(batch["mark"]), [], []
+            for block in text_blocks(batch["text"]):
+                found, first = shingle_sets(block, size)
+                tokens.append(found)
+                marks.append(np.repeat(mark[block.first:block.last], np.diff(first)))
+            if tokens:
+                tokens = np.concatenate(tokens)
+                yield shards.pack(tokens, {"token": tokens.astype(np.uint32), "mark": np.concatenate(marks)})
+    return run
+
+
+def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task: by mark, how many of the shingles here also stand in another text."""
+    rows = shards.unpack(batches, TOKENS)
+    order = np.argsort(rows["token"])
+    token, mark = rows["token"][order], rows["mark"][order]
+    same, shared = token[1:] == token[:-1], np.zeros(len(token), bool)
+    shared[1:] = same
+    shared[:-1] |= same
+    mark, n = np.unique(mark[shared], return_counts=True)
+    yield shards.pack(mixed(mark.astype(np.uint64)), {"mark": mark, "shared": n.astype(np.int64)})
+
+
+def sum_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task: add up the counts of each mark."""
+    rows = shards.unpack(batches, COUNTS)
+    mark, at = np.unique(rows["mark"], return_inverse=True)
+    yield pa.RecordBatch.from_pydict({"mark": mark, "shared": np.bincount(at, rows["shared"], len(mark)).astype(np.int64)})
+
+
+def may_link(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node`` of all documents that share enough of their shingles with others to link with one.
+
+    Linked sets have ``percent`` % of either in common, so a document with more shingles
+    of its own links with nothing.  Shingles and ids are cut to 32 bits; those that
+    meet by chance only add to the counts, so no document that links is left out.
+    """
+    packed = docs.select(F.hash("node").alias("mark"), "text").mapInArrow(pack_shingles(size), shards.schema(TOKENS))
+    counts = shards.dealt(packed).mapInArrow(count_shared, shards.schema(COUNTS))
+    counts = shards.dealt(counts).mapInArrow(sum_shared, "mark int, shared long")
+    return sets.withColumn("mark", F.hash("node")).join(counts, "mark").filter(
+        F.col("shared") * 100 >= F.col("n") * percent).select("node").distinct()
+
+
 SIGNATURES = {"signature": np.uint64, "before": np.uint64, "node": np.int64}
 
 
@@ -220,7 +276,8 @@ def link_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     1. Sets are dealt into shells by size, their distance from the empty set, and those
        near an edge also into the shell below.  Each shell cuts its sets into more
        parts than linked sets can differ in, so linked sets agree in one part.
-    2. Documents that agree in a part form a region.  Equal sets count once.
+    2. Documents that agree in a part form a region.  Equal sets count once.  Where parts are
+       small, documents with too many shingles of their own are left out before.
     3. In a region the first document is the pivot, and the triangle
        inequality limits the exact comparisons.  Large regions are joined block by block.
 
@@ -232,7 +289,11 @@ def link_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     copies = stored(full.join(equal, ["n", "digest", "check"]).filter("node <> first")
                     .select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), "equal-sets")
 
-    packed = docs.mapInArrow(pack_signatures(size, percent), shards.schema(SIGNATURES))
+    likely = docs
+    if percent < SELECTIVE:
+        nodes = stored(may_link(docs, full, size, percent), "may-link")
+        likely = docs.join(broadcast_up_to(nodes, LISTED_IDS), "node", "left_semi")
+    packed = likely.mapInArrow(pack_signatures(size, percent), shards.schema(SIGNATURES))
     near = shards.dealt(packed).mapInArrow(link_to_first, "a long, b long")
     regions = components(near, "regions").withColumnRenamed("id", "node").join(
         copies.select(F.col("b").alias("node")), "node", "left_anti")
