@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,14 +26,19 @@ NOTICES = {
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "GPL-2.0-or-later": "under the terms of the GNU General Public License as published by the Free Software "
                         "Foundation; either version 2 of the License, or (at your option) any later version",
+    "GPL-3.0-or-later": "under the terms of the GNU General Public License as published by the Free Software "
+                        "Foundation, either version 3 of the License, or (at your option) any later version",
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
            "and associated documentation files",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
            "provided that the following conditions are met",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
+# Words that tell one licence from another with nearly the same notice.
+DECIDING = ["nc", "sa", "nd", "lesser", "library", "affero", "later", *map(str, range(100))]
 # Words of a vote; diagonals this close are one; share of a notice's words that a span must hold.
 GRAM, NEAR, LEAST_COVERED = 3, 4, 0.8
 
@@ -99,13 +105,54 @@ def notice_grams(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "gram long, notice string, place int, notice_words int")
 
 
+def list_deciding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task: the ``DECIDING`` words of every text that has any, and their places."""
+    hashes = term_hashes(" ".join(DECIDING))
+    order = np.argsort(hashes)
+    names = pa.array(DECIDING)
+    for batch in batches:
+        for block in text_blocks(batch["text"]):
+            words = terms(block)
+            at = np.flatnonzero(np.isin(words.hashes, hashes))
+            which = order[np.searchsorted(hashes[order], words.hashes[at])]
+            bounds = np.searchsorted(at, words.first)
+            places = at - np.repeat(words.first[:-1], np.diff(bounds))
+            found = pa.StructArray.from_arrays([pa.array(places, pa.int32()), names.take(pa.array(which))], ["at", "word"])
+            out = pa.RecordBatch.from_pydict({
+                "row": batch["row"].slice(block.first, block.last - block.first),
+                "deciding": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), found)})
+            yield out.filter(pa.array(np.diff(bounds) > 0))
+
+
+def deciding_words_agree(spans: DataFrame, texts: DataFrame) -> DataFrame:
+    """``spans`` whose text has the notice's deciding words in order and no others among them.
+
+    The text is read from ``begin`` to ``end``, where the whole notice would stand, and a
+    few words on for deciding words that others have pushed back.
+    """
+    wanted = F.create_map(*[x for label, text in NOTICES.items() for x in (F.lit(label), F.array(*[
+        F.lit(w) for w in re.findall("[0-9a-z]+", text.lower()) if w in DECIDING]).cast("array<string>"))])[F.col("notice")]
+    words = texts.mapInArrow(list_deciding, "row long, deciding array<struct<at int, word string>>").distinct()
+
+    def read(last):
+        inside = F.filter("deciding", lambda w: (w["at"] >= F.col("begin")) & (w["at"] <= last))
+        return F.coalesce(F.transform(inside, lambda w: w["word"]), F.array().cast("array<string>"))
+
+    found = spans.join(words, "row", "left").withColumn("wanted", wanted).withColumn(
+        "inside", read(F.col("end"))).withColumn("near", read(F.col("end") + NEAR))
+    return found.filter((F.size("wanted") == 0) | (
+        (F.col("inside") == F.slice("wanted", F.lit(1), F.size("inside")))
+        & (F.slice("near", F.lit(1), F.size("wanted")) == F.col("wanted"))))
+
+
 def notice_spans(texts: DataFrame) -> DataFrame:
     """``row, notice, first, last, covered``: the spans of ``texts (row, text)`` that hold a notice.
 
     Each word sequence that a text shares with a notice votes for the diagonal
     "place in the text minus place in the notice".  Votes are summed by diagonal before
     they are shuffled; neighbouring diagonals, shifted by a word put in or left out, are merged;
-    and a span counts if its votes cover enough of the notice's words exactly.
+    and a span counts if its votes cover enough of the notice's words exactly and
+    the words that decide the licence are the notice's own.
     """
     grams = texts.mapInArrow(list_grams, "row long, grams array<long>").select("row", F.posexplode("grams").alias("at", "gram"))
     votes = (grams.join(F.broadcast(notice_grams(texts.sparkSession)), "gram")       # a fixed list of notices
@@ -115,10 +162,12 @@ def notice_spans(texts: DataFrame) -> DataFrame:
     fresh = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(order) > NEAR).cast("int"), F.lit(0))
     merged = votes.withColumn("fresh", fresh).withColumn("span", F.sum("fresh").over(order)).groupBy(
         "row", "notice", "notice_words", "span").agg(
+        F.min(F.struct("first", "diagonal"))["diagonal"].alias("begin"),
+        (F.max(F.struct("last", "diagonal"))["diagonal"] + F.col("notice_words") - 1).alias("end"),
         F.min("first").alias("first"), (F.max("last") + GRAM - 1).alias("last"), F.flatten(F.collect_list("places")).alias("places"))
     words = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + GRAM - 1))))
-    return merged.select("row", "notice", "first", "last", (F.size(words) / F.col("notice_words")).alias("covered")).filter(
-        F.col("covered") >= LEAST_COVERED)
+    spans = merged.withColumn("covered", F.size(words) / F.col("notice_words")).filter(F.col("covered") >= LEAST_COVERED)
+    return deciding_words_agree(spans, texts).select("row", "notice", "first", "last", "covered")
 
 
 def scan(docs: DataFrame) -> DataFrame:

@@ -33,3 +33,18 @@ def test_phrases_and_notices(spark):
         assert name in got[200 + k].labels.split(",") and got[200 + k].score == 1
     assert got[300].labels == "BSD" and got[301].labels == "" and got[301].score == 0
     assert scan(corpus(spark, [])).count() == 0
+
+
+def test_words_that_decide_the_licence(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+              "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
+              "option) any later version.")
+    cases = [(header.format("", 3), {"GPL-3.0-or-later", "gpl"}), (header.format("", 2), {"GPL-2.0-or-later", "gpl"}),
+             (header.format("Lesser ", 3), set()),
+             ("This work is licensed under the GNU General Public License, version 2", {"gpl"}),
+             ("This work is licensed under the GNU General Public License, version 3. 2 more", {"GPL-3.0", "gpl"}),
+             ("Licensed under CC BY-NC-SA 4.0", {"CC-BY-NC-SA-4.0", "cc-by"}),
+             ("Licensed under CC BY-SA 4.0", {"CC-BY-SA-4.0", "cc-by"})]
+    got = {r.doc_id: r.labels for r in scan(corpus(spark, [(k, t, "a") for k, (t, _) in enumerate(cases)])).collect()}
+    for k, (text, labels) in enumerate(cases):
+        assert set(filter(None, got[k].split(","))) == labels, text
