@@ -276,7 +276,7 @@ def link_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     1. Sets are dealt into shells by size, their distance from the empty set, and those
        near an edge also into the shell below.  Each shell cuts its sets into more
        parts than linked sets can differ in, so linked sets agree in one part.
-    2. Documents that agree in a part form a region.  Equal sets count once.  Where parts are
+    2. Documents that agree in a part form a region.  Of equal sets only the first takes part.  Where parts are
        small, documents with too many shingles of their own are left out before.
     3. In a region the first document is the pivot, and the triangle
        inequality limits the exact comparisons.  Large regions are joined block by block.
@@ -289,14 +289,13 @@ def link_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     copies = stored(full.join(equal, ["n", "digest", "check"]).filter("node <> first")
                     .select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), "equal-sets")
 
-    likely = docs
+    likely = docs.join(broadcast_up_to(copies.select(F.col("b").alias("node")), LISTED_IDS), "node", "left_anti")
     if percent < SELECTIVE:
-        nodes = stored(may_link(docs, full, size, percent), "may-link")
-        likely = docs.join(broadcast_up_to(nodes, LISTED_IDS), "node", "left_semi")
+        nodes = stored(may_link(likely, full, size, percent), "may-link")
+        likely = likely.join(broadcast_up_to(nodes, LISTED_IDS), "node", "left_semi")
     packed = likely.mapInArrow(pack_signatures(size, percent), shards.schema(SIGNATURES))
     near = shards.dealt(packed).mapInArrow(link_to_first, "a long, b long")
-    regions = components(near, "regions").withColumnRenamed("id", "node").join(
-        copies.select(F.col("b").alias("node")), "node", "left_anti")
+    regions = components(near, "regions").withColumnRenamed("id", "node")
     sizes = regions.groupBy("component").agg(F.count("*").alias("n")).filter("n > 1")
     blocks = F.ceil(F.col("n") / (REGION_BLOCK // 2)).cast("int")
     regions = stored(regions.join(sizes, "component").select(

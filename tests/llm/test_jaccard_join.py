@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from shoplens.llm import jaccard_join
@@ -51,6 +52,15 @@ def test_groups_match_all_pairs(spark, monkeypatch, size, percent):
     assert sorted(map(tuple, got)) == brute(rows, size, percent)
 
 
+def test_only_the_first_of_equal_sets_is_cut_into_parts(spark, monkeypatch):
+    sent, dealt = [], jaccard_join.shards.dealt
+    monkeypatch.setattr(jaccard_join.shards, "dealt", lambda packed: sent.append(packed) or dealt(packed))
+    text = " ".join(f"w{k}" for k in range(100))
+    got = jaccard_join.near_copies(corpus(spark, [(k, text, "a") for k in range(1, 9)]), 3, 90).collect()
+    assert {r.component_id for r in got} == {1} and len(got) == 8
+    assert {n for r in sent[0].collect() for n in np.frombuffer(r.node, np.int64)} == {1}
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = odd_rows()
     docs = corpus(spark, rows)
