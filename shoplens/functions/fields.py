@@ -53,6 +53,18 @@ def strict_integer(text: Column, type_name: str = "bigint") -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(type_name))
 
 
+def floor_div(col: Column, by: int) -> Column:
+    """Whole quotient rounded down; it exists for every 64-bit value, also where ``col - pmod(col, by)`` does not."""
+    by = F.lit(by).cast("bigint")
+    return F.call_function("div", col, by) - (F.pmod(col, by) != col % by).cast("bigint")
+
+
+def shifted(seconds: Column, by: int) -> Column:
+    """``seconds + by``, or the limit of 64 bits where that lies beyond it."""
+    limit = F.lit(2 ** 63 - 1 if by > 0 else -2 ** 63)
+    return F.when(seconds.isNotNull(), F.coalesce(F.try_add(seconds, F.lit(by)), limit))
+
+
 _LOG_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
@@ -74,8 +86,11 @@ def log_time_seconds(text: Column) -> Column:
 
 
 def epoch_day(seconds: Column) -> Column:
-    """The UTC calendar date of an epoch-seconds column, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    """The UTC calendar date of an epoch-seconds column, independent of the session zone.
+
+    Null for times that are no date: those millions of years away.
+    """
+    return F.date_from_unix_date(floor_div(seconds, 86400).try_cast("int"))
 
 
 def epoch_text(seconds: Column) -> Column:

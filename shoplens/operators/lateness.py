@@ -17,13 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.fields import floor_div, shifted
 from shoplens.session import cut_lineage
 
 
-def _block(col: Column, block_rows: int) -> Column:
-    return col - F.pmod(col, F.lit(block_rows).cast("bigint"))
-
-
 def with_max_earlier(events: DataFrame, order_col: str = "seq", time_col: str = "event_time",
                      out_col: str = "max_earlier_time", block_rows: int = 1 << 18,
                      materialize: bool = True) -> DataFrame:
@@ -36,7 +33,7 @@ def with_max_earlier(events: DataFrame, order_col: str = "seq", time_col: str =
     """
     if materialize:
         events = cut_lineage(events)
-    blocked = events.withColumn("_block", _block(F.col(order_col), block_rows))
+    blocked = events.withColumn("_block", floor_div(F.col(order_col), block_rows))
     running = Window.partitionBy("_block").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
     local = blocked.withColumn("_local_max", F.max(time_col).over(running))
@@ -59,12 +56,9 @@ def closed_window_count(time_col: Column, max_earlier: Column, size: int, slide:
     ``(t, t + size]``; a window ending at ``e`` is closed once
     ``e <= max_earlier - delay``.
     """
-    def floor_div(c: Column) -> Column:
-        return ((c - F.pmod(c, F.lit(slide).cast("bigint"))) / F.lit(slide)).cast("bigint")
-
     # An end beyond 64 bits is null, which least() leaves out: no clock gets there.
-    limit = F.least(F.try_add(time_col, F.lit(size)), max_earlier - F.lit(delay))
-    closed = floor_div(limit) - floor_div(time_col)
+    limit = F.least(F.try_add(time_col, F.lit(size)), shifted(max_earlier, -delay))
+    closed = floor_div(limit, slide) - floor_div(time_col, slide)
     return F.greatest(closed, F.lit(0)).cast("int")
 
 

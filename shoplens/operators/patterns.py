@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.fields import floor_div
+
 
 def default_bucket(within: int) -> int:
     """Bucket length for a pattern limit: wide enough that ghosts stay a small share."""
@@ -36,15 +38,14 @@ def _bucketed(rows: DataFrame, time_col: str, bucket: int, within: int,
 
     Both copies come from one pass over the input (a generator), not a union.
     """
-    b = F.lit(bucket).cast("bigint")
     t = F.col(time_col)
-    start = t - F.pmod(t, b)
-    near_start = (t - start) < F.lit(within)
+    number = floor_div(t, bucket)
+    near_start = F.pmod(t, F.lit(bucket).cast("bigint")) < F.lit(within)
     if ghost_rows is not None:
         near_start = near_start & ghost_rows
     copies = F.filter(F.array(
-        F.struct(start.alias("_bucket"), F.lit(False).alias("_ghost"), F.lit(True).alias("_ok")),
-        F.struct((start - b).alias("_bucket"), F.lit(True).alias("_ghost"),
+        F.struct(number.alias("_bucket"), F.lit(False).alias("_ghost"), F.lit(True).alias("_ok")),
+        F.struct((number - F.lit(1)).alias("_bucket"), F.lit(True).alias("_ghost"),
                  near_start.alias("_ok"))), lambda c: c["_ok"])
     return rows.select("*", F.inline(copies)).drop("_ok")
 

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.fields import floor_div, shifted
+
 MATCHED = "matched"
 UNMATCHED_PAYMENT = "unmatched_payment"
 UNMATCHED_RECEIPT = "unmatched_receipt"
@@ -106,17 +108,17 @@ def reconcile(payments: DataFrame, receipts: DataFrame, tolerance: int = 3,
     width = F.lit(bucket).cast("bigint")
     rows = _sequence_rows(payments, receipts)
     # Rows without a time share a bucket; never null, the bucket needs no filter before joins.
-    start = F.coalesce(F.col("_t") - F.pmod(F.col("_t"), width), F.lit(0).cast("bigint"))
+    number = F.coalesce(floor_div(F.col("_t"), bucket), F.lit(0).cast("bigint"))
+    offset = F.pmod(F.col("_t"), width)
     # Each row lands in its own bucket (_g = 0).  Rows near a bucket end are
     # also the previous rows of the next bucket's first rows (_g = -1); rows
     # near a bucket start are also the next rows of the previous bucket's
     # last rows (_g = 1).  One pass over the input makes all copies.
     copies = F.filter(F.array(
-        F.struct(start.alias("_b"), F.lit(0).alias("_g"), F.lit(True).alias("_ok")),
-        F.struct((start + width).alias("_b"), F.lit(-1).alias("_g"),
-                 (F.col("_t") >= start + width - tol).alias("_ok")),
-        F.struct((start - width).alias("_b"), F.lit(1).alias("_g"),
-                 ((F.col("_t") - start) <= tol).alias("_ok"))), lambda c: c["_ok"])
+        F.struct(number.alias("_b"), F.lit(0).alias("_g"), F.lit(True).alias("_ok")),
+        F.struct((number + F.lit(1)).alias("_b"), F.lit(-1).alias("_g"), (offset >= width - tol).alias("_ok")),
+        F.struct((number - F.lit(1)).alias("_b"), F.lit(1).alias("_g"), (offset <= tol).alias("_ok"))),
+        lambda c: c["_ok"])
     spread = rows.select("*", F.inline(copies)).drop("_ok")
 
     order = Window.partitionBy("tx_id", "_b").orderBy("_t", "_side", "_seq")
@@ -142,7 +144,7 @@ def reconcile(payments: DataFrame, receipts: DataFrame, tolerance: int = 3,
         F.min_by(whole, "_rn")["_linked"].alias("_first_linked"),
         F.max("_t").alias("_max_t"))
     edge = summary.where(F.col("_first_linked")
-                         | (F.col("_max_t") >= F.col("_b") + width - tol))
+                         | (F.pmod(F.col("_max_t"), width) >= width - tol))
     by_tx = Window.partitionBy("tx_id").orderBy("_b")
     has_start = F.col("_last_start").isNotNull()
     edge = edge.withColumn("_grp", F.sum(has_start.cast("int")).over(
@@ -185,17 +187,14 @@ def pairs_within(payments: DataFrame, receipts: DataFrame, tolerance: int = 3) -
     window over each payment's probes finds the payments no probe matched.
     """
     width = tolerance + 1
-    w = F.lit(width).cast("bigint")
     pays = payments.select(F.col("seq").alias("pay_seq"), "order_id", "event_type",
                            F.col("tx_id").alias("_p_tx"), F.col("event_time").alias("pay_time"))
-    lo = F.col("pay_time") - F.lit(tolerance)
-    hi = F.col("pay_time") + F.lit(tolerance)
-    probes = pays.withColumn("_pb", F.explode(F.sequence(lo - F.pmod(lo, w), hi - F.pmod(hi, w),
-                                                         w)))
+    first, last = (floor_div(shifted(F.col("pay_time"), by), width) for by in (-tolerance, tolerance))
+    probes = pays.withColumn("_pb", F.explode(F.sequence(first, last)))
     recs = receipts.where(_has_id(F.col("tx_id"))).select(
         F.col("seq").alias("receipt_seq"), F.col("tx_id").alias("_r_tx"), "pay_channel",
         F.col("event_time").alias("receipt_time"))
-    recs = recs.withColumn("_rb", F.col("receipt_time") - F.pmod(F.col("receipt_time"), w))
+    recs = recs.withColumn("_rb", floor_div(F.col("receipt_time"), width))
     cond = ((probes["_p_tx"] == recs["_r_tx"]) & (probes["_pb"] == recs["_rb"])
             & (F.abs(recs["receipt_time"] - probes["pay_time"]) <= F.lit(tolerance)))
     joined = probes.join(recs, cond, "full_outer")

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.fields import floor_div
 from shoplens.session import cut_lineage
 
 # Windows per time slice: one task holds a key's change points of one slice.
@@ -33,15 +34,17 @@ def _keys(key: str | Sequence[str]) -> list[str]:
 
 
 def pane_start(time_col: Column, slide: int) -> Column:
-    """Start of the ``slide``-long pane holding ``time_col`` (floor to a multiple; null below 64 bits)."""
-    return F.try_subtract(time_col, F.pmod(time_col, F.lit(slide).cast("bigint")))
+    """Start of the ``slide``-long pane holding ``time_col``; the lowest pane starts where 64 bits do."""
+    start = F.try_subtract(time_col, F.pmod(time_col, F.lit(slide).cast("bigint")))
+    return F.when(time_col.isNotNull(), F.coalesce(start, F.lit(-2 ** 63)))
 
 
 def window_ends(pane: Column, size: int, slide: int) -> Column:
-    """Array of the ends of every window that contains the pane starting at ``pane``."""
-    first = F.try_add(pane, F.lit(slide).cast("bigint"))
-    last = F.try_add(pane, F.lit(size).cast("bigint"))
-    return F.sequence(first, last, F.lit(slide).cast("bigint"))
+    """Array of the ends of every window that contains the pane starting at ``pane``, as far as 64 bits hold them."""
+    number = floor_div(pane, slide)
+    ends = F.transform(F.sequence(number + F.lit(1), number + F.lit(size // slide)),
+                       lambda end: F.try_multiply(end, F.lit(slide).cast("bigint")))
+    return F.filter(ends, lambda end: end.isNotNull())
 
 
 def pane_counts(events: DataFrame, key: str | Sequence[str], time_col: str = "event_time",
@@ -56,12 +59,11 @@ def pane_counts(events: DataFrame, key: str | Sequence[str], time_col: str = "ev
 
 def _stretches(events: DataFrame, keys: list[str], time_col: str, size: int,
                slide: int) -> DataFrame:
-    """Per key, the stretches ``[_at, _until)`` of window ends with a constant count ``_level``.
+    """Per key, the stretches ``[_at, _until)`` of windows with a constant count ``_level``.
 
-    A pane starting at ``p`` counts in the windows ending at ``p + slide``
-    through ``p + size``.  So per key the window count only changes at
-    ``p + slide`` (the pane's events enter) and ``p + size + slide`` (they
-    leave); a running sum over each key's change points, in time order,
+    Panes and windows are numbered: pane ``p`` starts, and window ``p`` ends, at ``p * slide``.  Numbers
+    exist for every 64-bit time.  Pane ``p`` counts in ``size / slide`` windows from ``p + 1`` on.  So
+    per key the window count only changes where a pane's events enter and where they leave; a running sum over each key's change points, in time order,
     gives the count between consecutive change points.  Only two rows per
     pane are shuffled, and a key's change points number at most two per
     pane, however many events it has.
@@ -82,18 +84,16 @@ def stretches_from_panes(panes: DataFrame, keys: list[str], size: int, slide: in
     The sums run per key and *time slice* (``SLICE_WINDOWS`` windows long), so
     the history of one busy key is spread over many tasks.  A pane whose
     windows reach into the next slice changes the sums of both, and stretches
-    end at slice edges.  Panes so near the limits of 64-bit time that the end
-    of a slice would overflow belong to no window.
+    end at slice edges.
     """
-    step = F.lit(slide).cast("bigint")
-    length = F.lit(size).cast("bigint")
-    span = F.lit(SLICE_WINDOWS * size).cast("bigint")
-    room = (SLICE_WINDOWS + 3) * size
+    length = size // slide
+    span = F.lit(SLICE_WINDOWS * length).cast("bigint")
     first, rest = value_cols[0], value_cols[1:]
-    begin, end = F.col("pane") + step, F.col("pane") + length + step
+    begin = F.col("pane") + F.lit(1)
+    end = begin + F.lit(length)
     last = end - F.lit(1)
     slices = F.sequence(begin - F.pmod(begin, span), last - F.pmod(last, span), span)
-    sliced = panes.where(F.col("pane").between(room - 2**63, 2**63 - 1 - room)).select(
+    sliced = panes.withColumn("pane", floor_div(F.col("pane"), slide)).select(
         *keys, "pane", *value_cols, F.explode(slices).alias("_slice"))
     enter = F.struct(F.greatest(begin, "_slice").alias("_at"), F.col(first).alias("_delta"),
                      *[F.col(c).alias(f"_d_{c}") for c in rest])
@@ -110,10 +110,11 @@ def stretches_from_panes(panes: DataFrame, keys: list[str], size: int, slide: in
 
 
 def _expand(stretches: DataFrame, keys: list[str], slide: int, count_col: str) -> DataFrame:
-    step = F.lit(slide).cast("bigint")
-    ends = F.sequence(F.col("_at"), F.col("_until") - step, step)
-    return stretches.select(*keys, F.explode(ends).alias("window_end"),
-                            F.col("_level").alias(count_col))
+    ends = F.sequence(F.col("_at"), F.col("_until") - F.lit(1))
+    spread = stretches.select(*keys, F.explode(ends).alias("_number"), F.col("_level").alias(count_col))
+    # Times at the upper limit lie in windows that end beyond it; those have no name.
+    return spread.select(*keys, F.try_multiply("_number", F.lit(slide).cast("bigint")).alias("window_end"),
+                         count_col).where(F.col("window_end").isNotNull())
 
 
 def sliding_counts(events: DataFrame, key: str | Sequence[str], time_col: str = "event_time",
@@ -160,9 +161,9 @@ def top_n_from_stretches(stretches: DataFrame, key: str, n: int, size: int, slid
                                rank_col=rank_col)
         return top.select("window_end", rank_col, key, count_col)
     windows_per_chunk = max(1, round(math.sqrt(size // slide)))
-    width = F.lit(slide * windows_per_chunk).cast("bigint")
+    width = F.lit(windows_per_chunk).cast("bigint")
     first = F.col("_at") - F.pmod(F.col("_at"), width)
-    last = (F.col("_until") - F.lit(slide)) - F.pmod(F.col("_until") - F.lit(slide), width)
+    last = (F.col("_until") - F.lit(1)) - F.pmod(F.col("_until") - F.lit(1), width)
     pieces = stretches.select(key, "_at", "_until", "_level",
                               F.explode(F.sequence(first, last, width)).alias("_chunk"))
     spans = (F.col("_at") <= F.col("_chunk")) & (F.col("_until") >= F.col("_chunk") + width)

@@ -18,6 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.fields import floor_div, shifted
 from shoplens.operators.windows import pane_counts, top_n_per_window, window_ends
 from shoplens.plans.items import ITEM_SLIDE, ITEM_TOP_N, ITEM_WINDOW
 from shoplens.plans.orders import OUTCOME_COLUMNS, PAY_WITHIN, outcomes
@@ -30,7 +31,7 @@ DAY = 86400
 
 
 def _day(col):
-    return F.floor(col / F.lit(DAY)).cast("bigint")
+    return floor_div(col, DAY)
 
 
 def _order_day(col):
@@ -87,7 +88,7 @@ class HotItemsTable:
                                 .alias("window_end")).distinct()
                    .withColumn("day", _day(F.col("window_end"))))
         panes = self.spark.read.parquet(self.panes_path)
-        first = F.col("window_end") - F.lit(self.size)
+        first = shifted(F.col("window_end"), -self.size)
         needed = panes.join(windows.select(_day(first).alias("day")).union(
             windows.select("day")).distinct(), "day", "left_semi")
         spread = needed.select("item_id", "n", F.explode(window_ends(F.col("pane"), self.size,
@@ -133,7 +134,7 @@ class OrderOutcomesTable:
         replace_rows(self.spark, self.events_path, os.path.join(staging, "events"), relevant,
                      relevant.select("seq", "day"), ["seq"], "day")
         # A payment decides creations of its own day and, just after midnight, of the day before.
-        earliest = _order_day(F.col("event_time") - F.lit(PAY_WITHIN))
+        earliest = _order_day(shifted(F.col("event_time"), -PAY_WITHIN))
         touched = relevant.select("order_id", F.explode(F.array("day", earliest)).alias("day")).distinct()
         needed = touched.select("order_id", F.explode(F.array("day", F.col("day") + 1)).alias("day")).distinct()
         events = self.spark.read.parquet(self.events_path).join(

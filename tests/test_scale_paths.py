@@ -39,8 +39,9 @@ def test_times_at_the_limits_stop_nothing(spark):
     df = spark.createDataFrame(events, "k string, event_time bigint")
     for prune_from in (1, 32):
         top = sliding_top_n(df, "k", 2, size=SIZE, slide=SLIDE, prune_from=prune_from)
+        lowest = -(2**63) // SLIDE * SLIDE      # the pane of "b"; windows after the last of "a" have no name
         assert sorted((r.window_end, r["rank"], r.k, r.view_count) for r in top.collect()) == [
-            (120, 1, "a", 1), (140, 1, "a", 1), (160, 1, "a", 1)]
+            *((lowest + SLIDE * k, 1, "b", 1) for k in (1, 2, 3)), (120, 1, "a", 1), (140, 1, "a", 1), (160, 1, "a", 1)]
 
 
 def test_text_lines_are_numbered_in_arrival_order(spark, tmp_path):
