@@ -109,7 +109,8 @@ def stretches_from_panes(panes: DataFrame, keys: list[str], size: int, slide: in
     return levels.where((F.col("_level") > 0) & (F.col("_until") > F.col("_at")))
 
 
-def _expand(stretches: DataFrame, keys: list[str], slide: int, count_col: str) -> DataFrame:
+def expand_stretches(stretches: DataFrame, keys: list[str], slide: int, count_col: str) -> DataFrame:
+    """One row for each key and window of the stretches, named by the window's end."""
     ends = F.sequence(F.col("_at"), F.col("_until") - F.lit(1))
     spread = stretches.select(*keys, F.explode(ends).alias("_number"), F.col("_level").alias(count_col))
     # Times at the upper limit lie in windows that end beyond it; those have no name.
@@ -130,7 +131,7 @@ def sliding_counts(events: DataFrame, key: str | Sequence[str], time_col: str =
     aggregating them again.
     """
     keys = _keys(key)
-    return _expand(_stretches(events, keys, time_col, size, slide), keys, slide, count_col)
+    return expand_stretches(_stretches(events, keys, time_col, size, slide), keys, slide, count_col)
 
 
 def sliding_top_n(events: DataFrame, key: str, n: int, time_col: str = "event_time",
@@ -157,7 +158,7 @@ def top_n_from_stretches(stretches: DataFrame, key: str, n: int, size: int, slid
                          prune_from: int = 32) -> DataFrame:
     """Top ``n`` keys per window from per-key stretches (see :func:`sliding_top_n`)."""
     if size // slide < prune_from:
-        top = top_n_per_window(_expand(stretches, [key], slide, count_col), key, n, count_col,
+        top = top_n_per_window(expand_stretches(stretches, [key], slide, count_col), key, n, count_col,
                                rank_col=rank_col)
         return top.select("window_end", rank_col, key, count_col)
     windows_per_chunk = max(1, round(math.sqrt(size // slide)))
@@ -175,7 +176,7 @@ def top_n_from_stretches(stretches: DataFrame, key: str, n: int, size: int, slid
             .where(F.col("_floor").isNull() | (F.col("_level") >= F.col("_floor"))))
     clipped = kept.select(key, F.greatest("_at", "_chunk").alias("_at"),
                           F.least("_until", F.col("_chunk") + width).alias("_until"), "_level")
-    counts = _expand(clipped, [key], slide, count_col)
+    counts = expand_stretches(clipped, [key], slide, count_col)
     top = top_n_per_window(counts, key, n, count_col, rank_col=rank_col)
     return top.select("window_end", rank_col, key, count_col)
 

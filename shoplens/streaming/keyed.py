@@ -28,7 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STATE_SCHEMA = "carry string, buffer string"
 
 
-# Later event times do not fit a timestamp; such rows are set aside with the late ones.
+# The last second that a timestamp holds, in round figures.  Later events wait for it; once the
+# watermark comes within a day of it, the input counts as ended and everything is settled.
 LAST_SECOND = 9_000_000_000_000
 
 
@@ -57,6 +58,12 @@ def run_keyed(step, flush, ordering, deadline, columns):
 
     def fn(key, batches, state):
         watermark = state.getCurrentWatermarkMs()
+        ended = watermark >= (LAST_SECOND - 86400) * 1000
+        passed = float("inf") if ended else watermark / 1000.0 if watermark > 0 else float("-inf")
+
+        def wake(second):
+            return max(min(int(second), LAST_SECOND - 86400) * 1000, watermark)
+
         carry, buffer = None, []
         if state.exists:
             stored = state.get
@@ -66,7 +73,7 @@ def run_keyed(step, flush, ordering, deadline, columns):
         for batch in batches:
             for raw in batch.to_dict("records"):
                 row = {k: _plain(v) for k, v in raw.items() if k != "event_ts"}
-                if row["t"] * 1000 < watermark or row["t"] > LAST_SECOND:
+                if row["t"] * 1000 < watermark and watermark > 0:     # 0: no event has set it yet
                     out.append({"kind": "dropped", "dropped_seq": row["seq"],
                                 "dropped_side": row.get("side"), "dropped_kind": row.get("kind"),
                                 "dropped_key": key[0], "dropped_time": row["t"]})
@@ -74,18 +81,18 @@ def run_keyed(step, flush, ordering, deadline, columns):
                     buffer.append(row)
         buffer.sort(key=ordering)
         ready = 0
-        while ready < len(buffer) and buffer[ready]["t"] * 1000 < watermark:
+        while ready < len(buffer) and buffer[ready]["t"] < passed:
             carry = step(key, carry, buffer[ready], out)
             ready += 1
         buffer = buffer[ready:]
         if not buffer:
-            carry = flush(key, carry, watermark / 1000.0, out)
+            carry = flush(key, carry, passed, out)
         if buffer:
             state.update((json.dumps(carry) if carry is not None else "", json.dumps(buffer)))
-            state.setTimeoutTimestamp(max(int(buffer[0]["t"]) * 1000, watermark))
+            state.setTimeoutTimestamp(wake(buffer[0]["t"]))
         elif carry is not None and deadline(carry) is not None:
             state.update((json.dumps(carry), "[]"))
-            state.setTimeoutTimestamp(max(int(deadline(carry)) * 1000, watermark))
+            state.setTimeoutTimestamp(wake(deadline(carry)))
         else:
             state.remove()
         if out:

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from shoplens.plans.logins import LOGIN_WITHIN, WARNING_MSG
 from shoplens.plans.orders import PAID_MSG, PAY_WITHIN, TIMEOUT_MSG
 from shoplens.sources.lines import login_events
+from shoplens.streaming.event_time import keep_after_watermark, undated, with_event_time
 from shoplens.streaming.keyed import STATE_SCHEMA, run_keyed
 from shoplens.streaming.sinks import write_batch
-from shoplens.streaming.windows import keep_after_watermark, undated, with_event_time
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -113,7 +113,7 @@ def _start_split(results: DataFrame, main_path: str, dropped_path: str, main_col
 
 def login_warnings_stream(lines: DataFrame, delay: int = 1, within: int = LOGIN_WITHIN) -> DataFrame:
     """Warnings (and dropped late lines) from a stream of raw login lines."""
-    events = with_event_time(login_events(lines), delay, beyond=0)
+    events = with_event_time(login_events(lines), delay)
     rows = events.select("user_id", "seq", F.col("event_time").alias("t"),
                          (F.col("event_type") == F.lit("fail")).alias("fail"), undated(delay))
     return rows.groupBy("user_id").applyInPandasWithState(
@@ -132,7 +132,7 @@ def start_login_warnings(lines: DataFrame, warnings_path: str, dropped_path: str
 def order_outcomes_stream(orders: DataFrame, delay: int = 0,
                           within: int = PAY_WITHIN) -> DataFrame:
     """Creation outcomes (and dropped late rows) from a stream of order events."""
-    events = with_event_time(orders, delay, beyond=0)
+    events = with_event_time(orders, delay)
     relevant = keep_after_watermark(events, F.col("event_type").isin("create", "pay"))
     rows = relevant.select("order_id", "seq", F.col("event_time").alias("t"),
                            F.col("event_type").alias("kind"), undated(delay))

@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.reconcile import (MATCHED, RESULT_COLUMNS, SUPERSEDED, UNMATCHED_PAYMENT,
                                           UNMATCHED_RECEIPT)
+from shoplens.streaming.event_time import EVENT_TS, keep_after_watermark, undated, with_event_time
 from shoplens.streaming.keyed import STATE_SCHEMA, run_keyed
 from shoplens.streaming.sinks import write_batch
-from shoplens.streaming.windows import EVENT_TS, keep_after_watermark, undated, with_event_time
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -99,13 +99,13 @@ def reconcile_stream(orders: DataFrame, receipts: DataFrame, delay: int = 1,
     Every order row advances the order stream's event time; only rows with
     a transaction id take part in matching.
     """
-    pays = keep_after_watermark(with_event_time(orders, delay, beyond=0),
+    pays = keep_after_watermark(with_event_time(orders, delay),
                                 F.coalesce(F.col("tx_id") != F.lit(""), F.lit(False)))
     pays = pays.select("tx_id", F.lit(None).cast("bigint").alias("solo"),
                        F.lit(PAY).alias("side"), "seq", F.col("event_time").alias("t"),
                        "order_id", "event_type", F.lit(None).cast("string").alias("pay_channel"),
                        EVENT_TS)
-    recs = with_event_time(receipts, delay, beyond=0)
+    recs = with_event_time(receipts, delay)
     has_id = F.coalesce(F.col("tx_id") != F.lit(""), F.lit(False))
     recs = recs.select("tx_id", F.when(~has_id, F.col("seq")).alias("solo"),
                        F.lit(RECEIPT).alias("side"), "seq", F.col("event_time").alias("t"),

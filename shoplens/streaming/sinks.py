@@ -3,19 +3,42 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    """Where the rows of one micro-batch lie."""
+    return os.path.join(path, f"batch={batch_id:012d}")
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch's rows under ``path/batch=<id>``, replacing an earlier attempt.
 
     A batch replayed after a failure gets the same id and the same rows, so
     the table holds each result exactly once.
     """
-    (df.write.mode("overwrite").format(fmt)
-     .save(os.path.join(path, f"batch={batch_id:012d}")))
+    df.write.mode("overwrite").format(fmt).save(batch_folder(path, batch_id))
+
+
+def publish_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Like :func:`write_batch`, but readers see all rows of the batch at once or none.
+
+    The rows are written to a hidden folder, which then gets its name.  A batch repeated after a stop has
+    the same rows, so if it was published before, that stays.
+    """
+    target = batch_folder(path, batch_id)
+    hidden = os.path.join(path, f"_batch-{batch_id}-{uuid.uuid4().hex}")
+    df.write.parquet(hidden)
+    jvm = df.sparkSession.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(hidden)
+    files = source.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(jvm.org.apache.hadoop.fs.Path(target)):
+        files.delete(source, True)
+    elif not files.rename(source, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not publish {target}")
 
 
 def read_batches(spark, path: str) -> DataFrame:
