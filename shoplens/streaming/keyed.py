@@ -62,7 +62,7 @@ def run_keyed(step, flush, ordering, deadline, columns):
         passed = float("inf") if ended else watermark / 1000.0 if watermark > 0 else float("-inf")
 
         def wake(second):
-            return max(min(int(second), LAST_SECOND - 86400) * 1000, watermark)
+            return max(min(int(second), LAST_SECOND - 86400) * 1000, watermark, 1)
 
         carry, buffer = None, []
         if state.exists:

@@ -7,13 +7,14 @@ import tempfile
 
 import pytest
 
+from shoplens.streaming.keyed import LAST_SECOND
 from shoplens.streaming.patterns import start_login_warnings, start_order_outcomes
 from shoplens.streaming.reconcile import start_reconcile
 from shoplens.streaming.sinks import read_batches
 from shoplens.streaming.sources import LINE_SCHEMA, ORDER_SCHEMA, RECEIPT_SCHEMA, file_feed
 
-# All rows, log-ins and addresses are made up for the tests.
-FAR = 10_000_000
+# All rows, log-ins and addresses are made up for the tests.  FAR ends the input.
+FAR = LAST_SECOND - 60
 
 
 def land(spark, rows, schema):
@@ -41,17 +42,19 @@ def test_orders_of_one_second_in_many_batches(spark, out):
             (7, 7, "create", None, (1 << 63) - 1), (8, 99, "other", None, FAR), (9, 99, "other", None, FAR + 1)]
     start_order_outcomes(land(spark, rows, ORDER_SCHEMA), out("paid"), out("late"), out("dropped"), out("ck")).awaitTermination()
     assert [r.create_seq for r in read_batches(spark, out("paid")).collect()] == [1]
-    assert sorted(r.create_seq for r in read_batches(spark, out("late")).collect()) == [2, 3, 5]
+    assert sorted(r.create_seq for r in read_batches(spark, out("late")).collect()) == [2, 3, 5, 7]
     assert sorted(tuple(r[c] for c in ("seq", "order_id", "event_type", "event_time"))
                   for r in read_batches(spark, out("dropped")).collect()) == [
-        (6, 8, "create", 3500), (7, 7, "create", (1 << 63) - 1)]
+        (6, 8, "create", 3500)]
 
 
 def test_a_login_at_the_limit_counts(spark, out):
-    rows = [(1, "5,1.1.1.1,fail,1000"), (2, "6,1.1.1.1,success,1002"), (3, "5,1.1.1.1,fail,1001"), (4, "6,1.1.1.1,fail,900"),
+    top, low = 2**63 - 1, -2**63
+    rows = [(-1, f"8,1.1.1.1,fail,{low}"), (0, f"8,1.1.1.1,fail,{low + 1}"), (1, "5,1.1.1.1,fail,1000"), (2, "6,1.1.1.1,success,1002"), (3, "5,1.1.1.1,fail,1001"), (4, "6,1.1.1.1,fail,900"),
+            (7, f"9,1.1.1.1,fail,{top}"), (8, f"9,1.1.1.1,fail,{top - 9}"), (9, f"9,1.1.1.1,fail,{top - 30}"),
             (5, f"7,1.1.1.1,success,{FAR}"), (6, f"7,1.1.1.1,success,{FAR + 9}")]
     start_login_warnings(land(spark, rows, LINE_SCHEMA), out("warned"), out("dropped"), out("ck")).awaitTermination()
-    assert [(r.first_seq, r.last_seq) for r in read_batches(spark, out("warned")).collect()] == [(1, 3)]
+    assert sorted((r.first_seq, r.last_seq) for r in read_batches(spark, out("warned")).collect()) == [(-1, 0), (1, 3), (8, 7)]
     assert [(r.feed, r.seq) for r in read_batches(spark, out("dropped")).collect()] == [(None, 4)]
 
 
