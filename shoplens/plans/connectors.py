@@ -28,11 +28,11 @@ def labelled(df: DataFrame, label: str, line) -> DataFrame:
     return df.select(F.lit(label).alias("label"), "seq", line.alias("line"))
 
 
-def labelled_console_echo(spark: SparkSession, root: str, rows: int | None = None) -> DataFrame:
+def labelled_console_echo(spark: SparkSession, root: str, rows: int = 20) -> DataFrame:
     """Write every row of every feed as text under its label and return all labelled rows.
 
     The lines go to one text file set in the shared scratch folder, written by all
-    tasks.  Pass ``rows`` to also preview that many of each feed on the console.
+    tasks.  The first ``rows`` of each feed are printed on the console; 0 prints none.
     """
     out = None
     for name in FEEDS:

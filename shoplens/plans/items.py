@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.reports import item_report
 from shoplens.operators.lateness import late_rows
 from shoplens.operators.sketches import approx_top_n_per_window
-from shoplens.operators.windows import rank_in_window, sliding_counts, sliding_top_n
+from shoplens.operators.windows import pane_start, rank_in_window, sliding_counts, sliding_top_n, window_ends
 from shoplens.plans.ingest import BEHAVIOR_EVENTS_SQL, PAGE_VIEWS_SQL
 from shoplens.sources.lines import behavior_events, page_views
 from shoplens.sources.tables import read_lines
@@ -68,6 +68,25 @@ def approx_hot_items(spark: SparkSession, root: str, capacity: int = 1000) -> Da
                                    ITEM_SLIDE, capacity)
 
 
+def window_visitors(views: DataFrame, size: int = ITEM_WINDOW, slide: int = ITEM_SLIDE, precision: int = 15) -> DataFrame:
+    """Estimated distinct ``user_id`` per ``item_id`` and sliding window.
+
+    Each pane (one slide long) keeps a mergeable sketch of its users, so a view is hashed once and not
+    copied into its windows.  Sketches of few users are exact but for hash collisions; the standard error of large ones
+    is about ``1 / sqrt(2 ** precision)``, 0.6 % by default, and their size at most ``2 ** precision`` bytes.
+    """
+    panes = views.groupBy("item_id", pane_start(F.col("event_time"), slide).alias("pane")).agg(
+        F.hll_sketch_agg("user_id", precision).alias("users"))
+    spread = panes.select("item_id", "users", F.explode(window_ends(F.col("pane"), size, slide)).alias("window_end"))
+    return spread.groupBy("window_end", "item_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("visitors"))
+
+
+def approx_item_window_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """How many different users viewed each item in every window, within a small error."""
+    return window_visitors(page_views(behavior_events(read_lines(spark, root, "behavior_log"))))
+
+
 def late_behavior_rows(spark: SparkSession, root: str) -> DataFrame:
     """Page views arriving after one of their windows closed under the 1 s allowance."""
     lines = read_lines(spark, root, "behavior_log")

@@ -10,7 +10,9 @@ from shoplens.operators.reconcile import (MATCHED, RESULT_COLUMNS, SUPERSEDED,
                                           UNMATCHED_PAYMENT, UNMATCHED_RECEIPT, pairs_within,
                                           reconcile)
 from shoplens.plans.ingest import PAYMENT_EVENTS_SQL
+from shoplens.session import scratch_path
 from shoplens.sources.lines import payment_events
+from shoplens.sources.partitioned import write_together
 from shoplens.sources.tables import read_table
 
 TOLERANCE = 3           # seconds between a payment and its receipt, inclusive
@@ -65,6 +67,17 @@ def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return _reconciled(spark, root).select(*RESULT_COLUMNS)
 
 
+def deliver_payment_outputs(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Reconcile once and write one table per status, all of which appear at the same moment.
+
+    The tables lie in ``path`` (default: a new folder in the shared scratch folder) as ``status=<status>``.
+    Returns their rows.
+    """
+    path = path or scratch_path(spark, "payment-outputs")
+    write_together(_reconciled(spark, root).select(*RESULT_COLUMNS), "status", path)
+    return spark.read.parquet(path).select(*RESULT_COLUMNS)
+
+
 def tx_matched(spark: SparkSession, root: str) -> DataFrame:
     """Payments paired with their receipts."""
     return matched_of(_reconciled(spark, root))

@@ -14,6 +14,9 @@ the logged high-water mark have been applied already.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +61,21 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def write_together(df: DataFrame, column: str, path: str) -> None:
+    """Write one table ``column=<value>`` for each value, from a single run of ``df``.
+
+    ``path`` must not exist; it gets its name when every table is whole, so readers find all of them or none.
+    """
+    hidden = os.path.join(os.path.dirname(path.rstrip("/")), f"_{uuid.uuid4().hex}")
+    df.write.partitionBy(column).parquet(hidden)
+    sc = df.sparkSession.sparkContext
+    source, target = (sc._jvm.org.apache.hadoop.fs.Path(p) for p in (hidden, path))
+    files = source.getFileSystem(sc._jsc.hadoopConfiguration())
+    if files.exists(target) or not files.rename(source, target):
+        files.delete(source, True)
+        raise FileExistsError(path)
+
+
 def staged(spark: SparkSession, path: str) -> bool:
     """Whether a staging write to ``path`` finished (Spark leaves ``_SUCCESS`` on commit)."""
     try:

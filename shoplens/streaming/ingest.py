@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.fields import floor_div
 from shoplens.sources import lines as L
-from shoplens.streaming.sinks import write_batch
+from shoplens.streaming.sinks import batch_folder, write_batch
 
 # Lower bits of an arrival number that count the lines of one micro-batch; the upper ones hold its id.
 BATCH_BITS = 36
@@ -65,3 +66,29 @@ def start_landing(lines: DataFrame, feed_path: str, checkpoint: str, trigger: di
     writer = (lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))
     return writer.start()
+
+
+def start_events_once(lines: DataFrame, events_path: str, checkpoint: str, trigger: dict | None = None):
+    """Append each behaviour event to a table once, under the ``seq`` of its first delivery.
+
+    Deliveries that parse to the same user, item, category, behaviour and time are one event, however far apart
+    they arrive.  The table is partitioned by day, and a micro-batch is compared with the days in it only.
+    """
+    event = ["user_id", "item_id", "category_id", "behavior", "event_time"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = L.behavior_events(batch).groupBy(*event).agg(F.min("seq").alias("seq")).withColumn(
+            "day", floor_div(F.col("event_time"), 86400))
+        if batch_id:
+            new = new.persist()
+            known = batch.sparkSession.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in new.schema)}, batch bigint"
+                                                   ).parquet(events_path).where(F.col("batch") < batch_id)
+            known = known.join(new.select("day").distinct(), "day", "left_semi")
+            once = new.join(known, ["day", *event], "left_anti")
+        else:
+            once = new
+        once.write.mode("overwrite").partitionBy("day").parquet(batch_folder(events_path, batch_id))
+        new.unpersist()
+
+    return (lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())

@@ -72,7 +72,10 @@ def publish_lines(lines: DataFrame, brokers: str, topic: str) -> DataFrame:
     every line again.  Needs the Spark Kafka connector on the classpath.
     """
     ordered = lines.select("seq", "value").sortWithinPartitions("seq")
-    (ordered.select(F.col("value").cast("binary").alias("value"))
-     .write.format("kafka").option("kafka.bootstrap.servers", brokers)
-     .option("topic", topic).save())
+    records(ordered).write.format("kafka").options(**{"kafka.bootstrap.servers": brokers, "topic": topic}).save()
     return ordered
+
+
+def records(lines: DataFrame) -> DataFrame:
+    """The keyless messages that ``lines`` become: ``value``, the line's text in UTF-8."""
+    return lines.select(F.encode("value", "UTF-8").alias("value"))

@@ -28,11 +28,12 @@ def kafka_lines(spark: SparkSession, brokers: str, topic: str,
     the top bits so records of different partitions never collide.  Needs the
     Spark Kafka connector on the classpath.
     """
-    records = (spark.readStream.format("kafka")
-               .option("kafka.bootstrap.servers", brokers)
-               .option("subscribe", topic)
-               .option("startingOffsets", starting_offsets)
-               .load())
+    options = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": starting_offsets}
+    return numbered_records(spark.readStream.format("kafka").options(**options).load())
+
+
+def numbered_records(records: DataFrame) -> DataFrame:
+    """``seq, value`` of messages with ``partition``, ``offset`` and a binary ``value``."""
     seq = F.shiftleft(F.col("partition").cast("bigint"), 40) + F.col("offset")
     return records.select(seq.alias("seq"), F.col("value").cast("string").alias("value"))
 

@@ -24,7 +24,8 @@ MODULES = [
     "shoplens.operators.runs", "shoplens.plans.visits", "shoplens.plans.funnel", "shoplens.plans.settlement",
     "shoplens.streaming.sources", "shoplens.streaming.sinks", "shoplens.streaming.windows",
     "shoplens.streaming.ingest", "shoplens.streaming.keyed", "shoplens.streaming.patterns",
-    "shoplens.streaming.reconcile",
+    "shoplens.streaming.reconcile", "shoplens.streaming.event_time", "shoplens.streaming.pairs",
+    "shoplens.streaming.compaction", "shoplens.plans.customers",
 ]
 
 

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import funnel, ingest, items, logins, orders, payments, settlement, urls, visits
+from shoplens.plans import customers, funnel, ingest, items, logins, orders, payments, settlement, urls, visits
 from tests.conftest import canonical, data_dir, duck
 
 CASES = {
+    "abandoned_carts": (customers.abandoned_carts, customers.ABANDONED_CARTS_SQL),
+    "user_retention": (customers.user_retention, customers.USER_RETENTION_SQL),
+    "shop_daily_report": (customers.shop_daily_report, customers.SHOP_DAILY_REPORT_SQL),
+    "payment_outputs": (payments.deliver_payment_outputs, payments.PAYMENT_RECONCILIATION_SQL),
     "ingest_behavior_lines": (ingest.ingest_behavior_lines, ingest.INGEST_BEHAVIOR_LINES_SQL),
     "quarantine_behavior_lines": (ingest.quarantine_behavior_lines,
                                   ingest.QUARANTINE_BEHAVIOR_LINES_SQL),
