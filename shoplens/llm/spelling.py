@@ -64,18 +64,22 @@ def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     ahead = edges.groupBy(F.col("node").alias("of")).agg(F.array_join(F.collect_set(F.left("label", F.lit(1))), "").alias("next"))
     nodes = (edges.join(ahead, F.col("child") == F.col("of"), "left")
              .groupBy("node").agg(F.collect_list(F.struct("label", "child", "ends", F.coalesce("next", F.lit("")).alias("next")))
-                                  .alias("edges")))
+                                  .alias("edges"))
+             .withColumn("letters", F.expr("array_join(transform(edges, e -> left(e.label, 1)), '')")))
     homes = passed.filter("letter = ''").select("own", "node")
     return stored(nodes, "nodes"), homes
 
 
+# The edges a state can take: with its edit made, only the one that goes on with the word's next letter.
+EDGES = "if(edits = 0, edges, array(get(edges, instr(letters, substring(word, position + 1, 1)) - 1)))"
 # A state's next states over one edge.  As long as a word agrees with the labels it has no edit yet; the first
 # letter that differs is where the edit must be, so each neighbour is reached by few ways.
 STEP = """
 case when startswith(rest, e.label) then array(named_struct('position', position + length(e.label), 'edits', edits))
      when edits = 0 then transform(
        filter(array(-1, 0, 1), more -> length(rest) >= length(e.label) + more
-              and levenshtein(left(rest, length(e.label) + more), e.label, 1) = 1),
+              and if(length(e.label) = 1, more < 1 or substring(rest, 2, 1) = e.label,
+                     levenshtein(left(rest, length(e.label) + more), e.label, 1) = 1)),
        more -> named_struct('position', position + length(e.label) + more, 'edits', 1)) end
 """
 
@@ -87,7 +91,7 @@ def neighbours(words: DataFrame) -> DataFrame:
     found, level = [], F.broadcast(nodes.filter(F.col("node") == ROOT))     # one row, at most an edge for each letter
     while True:
         over = states.join(level, "node").select(
-            "own", "word", "position", "edits", F.expr("substring(word, position + 1)").alias("rest"), F.explode("edges").alias("e"))
+            "own", "word", "position", "edits", F.expr("substring(word, position + 1)").alias("rest"), F.explode(F.expr(EDGES)).alias("e"))
         moved = over.select("own", "word", "e", F.explode(F.expr(STEP)).alias("s")).select(
             "own", "word", "s.position", F.col("e.child").alias("node"), "s.edits",
             F.expr("e.ends and length(word) - s.position = 1 - s.edits").alias("near"),
