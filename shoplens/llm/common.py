@@ -92,10 +92,10 @@ def held_out() -> F.Column:
 def hashed_sample(rows: DataFrame, group: str, most: int) -> DataFrame:
     """``rows`` with ``nth``: of each value of ``group``, the ``most`` rows whose ids have the smallest hashes.
 
-    A group's size tells which hashes can be among them, so a task that ranks a group
-    reads about twice ``most`` rows however large the group is.
+    The number of a group's ids tells which hashes can be among them, so a task that ranks a group
+    reads the rows of about twice ``most`` ids however large the group is.
     """
-    sizes = broadcast_up_to(rows.groupBy(F.col(group).alias("of")).agg(F.count("*").alias("members")), 10_000)
+    sizes = broadcast_up_to(rows.groupBy(F.col(group).alias("of")).agg(F.approx_count_distinct("doc_id").alias("members")), 10_000)
     place = (F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5) * F.col("members")
     likely = rows.join(sizes, F.col(group) == F.col("of")).filter(place < 2 * most + 100).drop("of", "members")
     order = Window.partitionBy(group).orderBy(F.xxhash64("doc_id"), "doc_id")

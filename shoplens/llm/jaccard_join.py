@@ -85,17 +85,22 @@ def shells(percent: int, most: int = 1 << 40) -> tuple[np.ndarray, np.ndarray, n
 def part_signatures(found: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
     """Signatures of the parts of every set in order, the text of each, and whether the one before is missing.
 
-    A set near the lower edge of its shell is also cut as the shell below does,
-    since it may link with a set from there.  Linked sets agree in a part at least.
+    A set is also cut as those shells below do that hold sets it may link with: at 80 %
+    the next one, near its edge; at 50 % up to three.  Linked sets agree in a part at least.
     Empty parts say nothing and are left out, unless a set has so few others
     that all of them may differ from a linked set's.
     """
     limits, parts, differences = shells(percent)
     size = np.diff(first)
     own = np.searchsorted(limits, size, "right") - 1
-    lower = (own > 0) & (size * percent <= 100 * (limits[np.maximum(own, 0)] - 1))
-    text = np.concatenate([np.flatnonzero(size > 0), np.flatnonzero(lower)])
-    shell = np.concatenate([own[size > 0], own[lower] - 1])
+    text, shell = [np.flatnonzero(size > 0)], [own[size > 0]]
+    for below in range(1, len(limits)):
+        near = (own >= below) & (size * percent <= 100 * (limits[np.maximum(own - below + 1, 0)] - 1))
+        if not near.any():
+            break
+        text.append(np.flatnonzero(near))
+        shell.append(own[near] - below)
+    text, shell = np.concatenate(text), np.concatenate(shell)
     text, shell = text[parts[shell] > 1], shell[parts[shell] > 1]   # one part: only equal sets link
     base = np.concatenate([[0], np.cumsum(parts[shell])])
     entry, which = ranges(first[text], first[text + 1] - 1)

@@ -16,7 +16,7 @@ from shoplens.llm.repeated_passages import list_column
 
 # Bytes of a string that counts as repeated, and bytes by which suffixes are sampled.
 LEAST, SEED = 100, 32
-SUFFIXES = {"seed": np.uint64, "context": np.uint64, "key": np.int64, "rank": np.int64, "low": np.int32, "runs": np.uint8}
+SUFFIXES = {"seed": np.uint64, "context": np.uint64, "key": np.int64, "rank": np.int64, "low": np.int32, "runs": np.uint16}
 
 Suffixes = dict[str, np.ndarray]
 
@@ -86,7 +86,7 @@ def sample_suffixes(least: int, seed: int):
                 row = np.searchsorted(block.offsets, found.low, "right") - 1
                 parts.append({"seed": found.seed, "context": found.context, "key": key[row + block.first],
                               "rank": rank[row + block.first], "low": (found.low - block.offsets[row]).astype(np.int32),
-                              "runs": (found.high - found.low).astype(np.uint8)})
+                              "runs": (found.high - found.low).astype(np.uint16)})
             if parts:
                 parts = join(parts)
                 yield shards.pack(parts["seed"], parts)
@@ -195,6 +195,8 @@ def drop_repeated_strings(docs: DataFrame, least: int = LEAST, seed: int = SEED)
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept``.
     """
+    if not 0 < least < 1 << 16:
+        raise ValueError("least must be below 65536 bytes")
     texts = keyed_texts(docs)
     packed = texts.mapInArrow(sample_suffixes(least, seed), shards.schema(SUFFIXES))
     runs = stored(shards.dealt(packed).mapInArrow(

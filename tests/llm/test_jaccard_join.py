@@ -43,7 +43,7 @@ def edited(seed, sizes, copies):
     return rows
 
 
-@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80), (3, 70), (2, 60), (3, 50)])
 def test_groups_match_all_pairs(spark, monkeypatch, size, percent):
     monkeypatch.setattr(jaccard_join, "REGION_BLOCK", 8)   # the larger regions take several blocks
     rows = edited(1, [1, 2, 3, 5, 9, 10, 11, 12, 13, 14, 20, 21, 22, 40, 90, 200, 700], 12)

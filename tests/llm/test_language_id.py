@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 
+from shoplens.llm.common import hashed_sample
 from shoplens.llm.language_id import identify, keep_identified
-from tests.llm.rows import SCHEMA, odd_rows
+from tests.llm.rows import SCHEMA, corpus, odd_rows
 
 SYLLABLES = {"aa": "ka lo mi tu ren sha vo".split(), "bb": "été oux quel ain eur ique".split(),
              "cc": "schlo über ung keit zw pf".split()}
@@ -46,3 +47,9 @@ def test_without_labels_nothing_is_named(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert [r.lang_pred for r in identify(docs).collect()] == ["und"]
     assert identify(docs.limit(0)).count() == 0
+
+
+def test_an_id_repeated_often_leaves_its_group_in_the_sample(spark):
+    rows = [(i, "text", "a") for i in range(40)] + [(7, "text", "a")] * 5000
+    got = hashed_sample(corpus(spark, rows), "source", 100).collect()
+    assert len(got) == 100

@@ -42,3 +42,12 @@ def test_removed_bytes_match_brute_force(spark, rows):
     assert len(got) == len(rows)
     once = {r.doc_id: (r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got}
     assert sorted(once.values(), key=str) == brute(rows, 30)
+
+
+def test_long_strings_are_removed_whole(spark):
+    rng = random.Random(3)
+    shared = "".join(rng.choices("abcdefgh ", k=1500))
+    rows = [(i, shared, "a") for i in range(12)] + [(50, "x" + shared[:399], "a"), (51, shared[700:1200] + "y", "a")]
+    got = drop_repeated_strings(corpus(spark, rows), least=400).collect()
+    found = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got]
+    assert sorted(found, key=str) == brute(rows, 400)
