@@ -19,12 +19,13 @@ PART = ["_bucket", "_edge", "_run"]
 
 
 def mark_runs(events: DataFrame, keys: list[str], gap: int, links: Column | None = None,
-              bucket: int | None = None) -> DataFrame:
+              bucket: int | None = None, before: str | None = None) -> DataFrame:
     """``events`` with the columns ``PART``.
 
     ``events`` holds ``seq``, ``event_time`` and ``keys``, none of them null.  ``_run`` is the time and seq of
     the run's first event, null if that lies in an earlier bucket.  ``links`` must hold for an event that
     another is to continue.  Events of a bucket's last ``gap`` seconds are copied to the next one.
+    With ``before``, ``_before`` holds that column of the event that each one continues, null at a run's start.
     """
     bucket = bucket or max(600, 8 * gap)
     if bucket < gap:
@@ -39,6 +40,8 @@ def mark_runs(events: DataFrame, keys: list[str], gap: int, links: Column | None
     order = Window.partitionBy(*keys, "_bucket").orderBy("event_time", "seq")
     near = (F.col("event_time") - F.lag("event_time").over(order)) < F.lit(gap)
     continues = F.coalesce(near & F.lag("_link").over(order), F.lit(False))
+    if before is not None:
+        spread = spread.withColumn("_before", F.when(continues, F.lag(before).over(order)))
     own = (spread.withColumn("_start", F.when(~continues, F.struct("event_time", "seq")))
            .where(F.col("_copy") == 0))
     whole = Window.partitionBy(*keys, "_bucket")

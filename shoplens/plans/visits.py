@@ -37,6 +37,33 @@ def web_visits(spark: SparkSession, root: str) -> DataFrame:
     return visits(access_events(read_lines(spark, root, "access_log")))
 
 
+def transitions(requests: DataFrame, pause: int = VISIT_PAUSE, bucket: int | None = None) -> DataFrame:
+    """How often one url was requested right after another in the same visit, and in how many visits.
+
+    Each visitor's requests are counted per time bucket first.  Only parts of visits that began in an earlier
+    bucket look up where, so the history of a busy visitor is never in one task.
+    """
+    marked = mark_runs(requests.select("seq", *VISITOR, "event_time", "url"), VISITOR, pause, bucket=bucket, before="url")
+    steps = marked.groupBy(*VISITOR, *PART, F.col("_before").alias("from_url"), F.col("url").alias("to_url")).agg(
+        F.count(F.lit(1)).alias("n"))
+    # The visit that a bucket's first requests go on with.
+    begun = join_runs(marked.where("_edge").select(*VISITOR, *PART).distinct().withColumn("_open", F.col("_run").isNull()), VISITOR)
+    begun = begun.where("_open").select(*VISITOR, "_bucket", F.col("_run").alias("_begun"))
+    same = [steps[c].eqNullSafe(begun[c]) if c == "_bucket" else steps[c] == begun[c] for c in (*VISITOR, "_bucket")]
+    known = steps.where("from_url is not null").join(begun, same, "left").select(
+        *[steps[c] for c in VISITOR], F.coalesce("_run", "_begun").alias("visit"), "from_url", "to_url", "n")
+    per_visit = known.groupBy(*VISITOR, "visit", "from_url", "to_url").agg(F.sum("n").alias("n"))
+    pairs = per_visit.groupBy("from_url", "to_url").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("visits"))
+    left = known.groupBy("from_url").agg(F.sum("n").alias("all"))
+    return pairs.join(left, "from_url").select(
+        "from_url", "to_url", "transitions", "visits", (F.col("transitions") / F.col("all")).alias("share"))
+
+
+def page_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How visitors move through the site: for every two pages, how often the second came right after the first."""
+    return transitions(access_events(read_lines(spark, root, "access_log")))
+
+
 # Result SQL (DuckDB): visits numbered by a running sum over each visitor's whole history.
 WEB_VISITS_SQL = f"""
 SELECT ip, user_id, first(seq ORDER BY event_time, seq) AS first_seq, min(event_time) AS start_time,
@@ -48,3 +75,14 @@ FROM (SELECT *, sum(fresh) OVER (PARTITION BY ip, user_id ORDER BY event_time, s
             FROM ({ACCESS_EVENTS_SQL})))
 GROUP BY ip, user_id, visit
 """
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH r AS (SELECT *, lag(event_time) OVER w AS t0, lag(url) OVER w AS from_url FROM ({ACCESS_EVENTS_SQL})
+           WINDOW w AS (PARTITION BY ip, user_id ORDER BY event_time, seq)),
+v AS (SELECT *, event_time - t0 < {VISIT_PAUSE} AS goes_on,
+             sum(CASE WHEN event_time - t0 < {VISIT_PAUSE} THEN 0 ELSE 1 END)
+               OVER (PARTITION BY ip, user_id ORDER BY event_time, seq) AS visit FROM r)
+SELECT from_url, url AS to_url, count(*) AS transitions, count(DISTINCT (ip, user_id, visit)) AS visits,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_url) AS share
+FROM v WHERE goes_on GROUP BY from_url, url
+"""

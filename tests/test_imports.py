@@ -25,7 +25,8 @@ MODULES = [
     "shoplens.streaming.sources", "shoplens.streaming.sinks", "shoplens.streaming.windows",
     "shoplens.streaming.ingest", "shoplens.streaming.keyed", "shoplens.streaming.patterns",
     "shoplens.streaming.reconcile", "shoplens.streaming.event_time", "shoplens.streaming.pairs",
-    "shoplens.streaming.compaction", "shoplens.plans.customers",
+    "shoplens.streaming.compaction", "shoplens.plans.customers", "shoplens.plans.relations",
+    "shoplens.operators.components",
 ]
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 
 import pytest
 
 from shoplens.plans.logins import breakin_alerts
-from shoplens.plans.visits import visits
+from shoplens.plans.visits import transitions, visits
 
 
 @pytest.mark.parametrize("bucket", [10, 13, 1000])
@@ -36,3 +37,24 @@ def test_long_streak_is_one_alert(spark, bucket):
              (45, 2, "", "fail", 2), (46, 2, "", "success", 3)]
     df = spark.createDataFrame(rows, "seq long, user_id long, ip string, event_type string, event_time long")
     assert [tuple(r) for r in breakin_alerts(df, bucket=bucket).collect()] == [(1, 40, 360, "10.1.1.99", 0, 40, 7)]
+
+
+@pytest.mark.parametrize("bucket", [10, 13, 1000])
+def test_transitions_match_model_across_buckets(spark, bucket):
+    rng = random.Random(bucket)
+    # Made-up requests: one visitor never pauses, the other makes many short visits.
+    rows = [(k, "10.0.0.9", "ann", 4 * k, rng.choice("abc")) for k in range(150)]
+    rows += [(500 + k, "10.0.0.8", "-", rng.randrange(3000), rng.choice("abc")) for k in range(250)]
+    counts, where, last, visit = Counter(), defaultdict(set), {}, 0
+    for seq, ip, user, t, url in sorted(rows, key=lambda r: (r[1], r[3], r[0])):
+        if ip in last and t - last[ip][0] < 10:
+            counts[last[ip][1], url] += 1
+            where[last[ip][1], url].add(visit)
+        else:
+            visit += 1
+        last[ip] = t, url
+    df = spark.createDataFrame(rows, "seq long, ip string, user_id string, event_time long, url string")
+    got = transitions(df, 10, bucket).collect()
+    assert {(r.from_url, r.to_url): (r.transitions, r.visits) for r in got} == {
+        pair: (n, len(where[pair])) for pair, n in counts.items()}
+    assert sum(r.share for r in got) == pytest.approx(len({a for a, _ in counts}))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import customers, funnel, ingest, items, logins, orders, payments, settlement, urls, visits
+from shoplens.plans import customers, funnel, ingest, items, logins, orders, payments, relations, settlement, urls, visits
 from tests.conftest import canonical, data_dir, duck
 
 CASES = {
+    "linked_accounts": (relations.linked_accounts, relations.LINKED_ACCOUNTS_SQL),
+    "items_also_bought": (relations.items_also_bought, relations.ITEMS_ALSO_BOUGHT_SQL),
+    "page_transitions": (visits.page_transitions, visits.PAGE_TRANSITIONS_SQL),
     "abandoned_carts": (customers.abandoned_carts, customers.ABANDONED_CARTS_SQL),
     "user_retention": (customers.user_retention, customers.USER_RETENTION_SQL),
     "shop_daily_report": (customers.shop_daily_report, customers.SHOP_DAILY_REPORT_SQL),
