@@ -1,101 +1,129 @@
-"""Ordered per-key processing on a live stream with ``applyInPandasWithState``.
-
-Spark hands a key's new rows to the state function unsorted and in batches.
-Every job here keeps, per key, a small *reorder buffer*: rows wait in it
-until they are final, that is until the watermark has passed their event
-time (a row older than the watermark is dropped on arrival, so nothing can
-come before a final row any more).  Final rows are then fed in event order
-to the job's step function, together with the key's carried state.  The
-event-time timeout is set to the earliest buffered time (or the moment
-carried state can no longer matter), so a quiet key is still flushed, and
-the state is removed as soon as it is empty.
-
-Rows that arrive older than the watermark are reported as ``dropped`` so
-that the job can write them to a side table.
+"""Ordered per-key processing on a live stream, with typed state and timers.
+
+Spark hands a key's new rows to a stateful processor unsorted and in batches.  :class:`InEventOrder` files
+each row under its second of event time and sets a timer for it.  A timer goes off once the
+watermark has passed its second: a row older than the watermark is dropped on arrival, so nothing can
+come before that second any more.  Timers go off in order of time, so the job's rules see a key's rows in
+event order, together with the few earlier rows that the key still carries.
+
+A batch touches the seconds of its new rows and those that become final, never the rest of
+what a key has waiting, so a busy key costs in proportion to its new rows.
+
+Rows that arrive older than the watermark are reported as ``dropped`` so that the job can write them to a side table.
 """
 
 from __future__ import annotations
 
-import json
 import sys
 
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 # Ship this module's task-side functions by value, so executors need not
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_SCHEMA = "carry string, buffer string"
-
-
 # The last second that a timestamp holds, in round figures.  Later events wait for it; once the
 # watermark comes within a day of it, the input counts as ended and everything is settled.
 LAST_SECOND = 9_000_000_000_000
-
-
-def _plain(value):
-    """A JSON-friendly Python value from a pandas cell (NaN becomes None)."""
-    if value is None:
-        return None
-    if hasattr(value, "item"):
-        value = value.item()
-    if isinstance(value, float):
-        return None if value != value else (int(value) if value.is_integer() else value)
-    return value
-
-
-def run_keyed(step, flush, ordering, deadline, columns):
-    """Build a state function for ``applyInPandasWithState``.
-
-    ``step(key, carry, row, out)`` consumes one final row in order and
-    returns the new carry; ``flush(key, carry, watermark_s, out)`` settles
-    carried rows that nothing can change any more and returns the carry (or
-    None to forget it); ``deadline(carry)`` is the event time (s) after which
-    ``flush`` must run again, or None.  ``ordering`` sorts buffered rows.
-    Output rows are dicts appended to ``out``, written with ``columns``.
+END = LAST_SECOND - 86400
+# Timers with typed state need this store; a stream keeps the one that its checkpoint began with.
+STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class Rules:
+    """What a job does with the rows of a key.  Rows are dicts with at least ``seq`` and ``t``, the event time (s)."""
+
+    def order(self, row):
+        """Sorts rows; the event time comes first."""
+        return row["t"], row["seq"]
+
+    def step(self, key, carried, row, out):
+        """Take in the next row in event order and return the rows to carry on; results are appended to ``out``."""
+        raise NotImplementedError
+
+    def settle(self, key, carried, now, out):
+        """Settle carried rows that no row at or after ``now`` can change, and return the others."""
+        raise NotImplementedError
+
+    def settled_at(self, row):
+        """The second at which ``row`` must be settled if it is carried, or None if it never is."""
+        raise NotImplementedError
+
+
+class InEventOrder(StatefulProcessor):
+    """Apply :class:`Rules` to every key's rows in event order."""
+
+    def __init__(self, rules: Rules, row: StructType, columns: list[str]):
+        self.rules, self.row, self.columns = rules, row, columns
+
+    def init(self, handle) -> None:
+        rows = StructType([StructField("rows", ArrayType(self.row))])
+        self.handle = handle
+        self.waiting = handle.getMapState("waiting", StructType([StructField("second", LongType())]), rows)
+        self.carried = handle.getValueState("carried", rows)
+
+    def _rows(self, value) -> list[dict]:
+        return [dict(zip(self.row.names, row)) for row in value[0]] if value is not None else []
+
+    def _value(self, rows: list[dict]) -> tuple:
+        return ([tuple(row[name] for name in self.row.names) for row in rows],)
+
+    def _results(self, out: list[dict]):
+        for result in out:
+            yield Row(**{name: result.get(name) for name in self.columns})
+
+    def handleInputRows(self, key, rows, timerValues):
+        watermark, seconds, timers, out = timerValues.getCurrentWatermarkInMs(), {}, set(), []
+        for given in rows:
+            row = {name: given[name] for name in self.row.names}
+            if row["t"] * 1000 < watermark and watermark > 0:     # 0: no event has set it yet
+                out.append({"kind": "dropped", "dropped_seq": row["seq"], "dropped_side": row.get("side"),
+                            "dropped_kind": row.get("kind"), "dropped_key": key[0], "dropped_time": row["t"]})
+                continue
+            # All times before 1970 share the first second, and those that no timestamp holds the last.
+            second = min(max(row["t"], 0), END)
+            seconds.setdefault(second, []).append(row)
+            timers.add(second * 1000 + 1)
+            settled = self.rules.settled_at(row)
+            if settled is not None and settled < END:
+                timers.add(settled * 1000 if settled > 0 else 2)
+            elif settled is not None:
+                timers.add(END * 1000 + 1)
+        for second, new in seconds.items():
+            old = self._rows(self.waiting.getValue((second,))) if self.waiting.containsKey((second,)) else []
+            self.waiting.updateValue((second,), self._value(old + new))
+        for timer in timers:
+            self.handle.registerTimer(timer)
+        yield from self._results(out)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        # Timers 1 ms into a second release its rows; the others settle what is carried before it.
+        second, releases = divmod(expiredTimerInfo.getExpiryTimeInMs(), 1000)
+        before = self._rows(self.carried.get()) if self.carried.exists() else []
+        carried, out = before, []
+        if releases == 1 and self.waiting.containsKey((second,)):
+            for row in sorted(self._rows(self.waiting.getValue((second,))), key=self.rules.order):
+                carried = self.rules.step(key, carried, row, out)
+            self.waiting.removeKey((second,))
+        if carried and (releases != 1 or second >= END):
+            carried = self.rules.settle(key, carried, float("inf") if second >= END else second, out)
+        if carried != before:
+            if carried:
+                self.carried.update(self._value(carried))
+            else:
+                self.carried.clear()
+        yield from self._results(out)
+
+
+def in_event_order(rows: DataFrame, keys: list[str], rules: Rules, schema: str) -> DataFrame:
+    """Results of ``rules``, with the columns ``schema``, over ``rows`` with the undated column ``event_ts``.
+
+    Sets the session's state store to the one that typed state needs, for streams started from now on.
     """
-    import pandas as pd
-
-    def fn(key, batches, state):
-        watermark = state.getCurrentWatermarkMs()
-        ended = watermark >= (LAST_SECOND - 86400) * 1000
-        passed = float("inf") if ended else watermark / 1000.0 if watermark > 0 else float("-inf")
-
-        def wake(second):
-            return max(min(int(second), LAST_SECOND - 86400) * 1000, watermark, 1)
-
-        carry, buffer = None, []
-        if state.exists:
-            stored = state.get
-            carry = json.loads(stored[0]) if stored[0] else None
-            buffer = json.loads(stored[1])
-        out = []
-        for batch in batches:
-            for raw in batch.to_dict("records"):
-                row = {k: _plain(v) for k, v in raw.items() if k != "event_ts"}
-                if row["t"] * 1000 < watermark and watermark > 0:     # 0: no event has set it yet
-                    out.append({"kind": "dropped", "dropped_seq": row["seq"],
-                                "dropped_side": row.get("side"), "dropped_kind": row.get("kind"),
-                                "dropped_key": key[0], "dropped_time": row["t"]})
-                else:
-                    buffer.append(row)
-        buffer.sort(key=ordering)
-        ready = 0
-        while ready < len(buffer) and buffer[ready]["t"] < passed:
-            carry = step(key, carry, buffer[ready], out)
-            ready += 1
-        buffer = buffer[ready:]
-        if not buffer:
-            carry = flush(key, carry, passed, out)
-        if buffer:
-            state.update((json.dumps(carry) if carry is not None else "", json.dumps(buffer)))
-            state.setTimeoutTimestamp(wake(buffer[0]["t"]))
-        elif carry is not None and deadline(carry) is not None:
-            state.update((json.dumps(carry), "[]"))
-            state.setTimeoutTimestamp(wake(deadline(carry)))
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame([[r.get(c) for c in columns] for r in out], columns=columns,
-                               dtype=object)
-    return fn
+    rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STORE)
+    kept = StructType([StructField(f.name, f.dataType) for f in rows.schema if f.name != "event_ts"])
+    columns = [part.split()[0] for part in schema.split(",")]
+    return rows.groupBy(*keys).transformWithState(InEventOrder(rules, kept, columns), schema, "append", "EventTime")

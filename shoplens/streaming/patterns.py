@@ -1,9 +1,8 @@
 """Live pattern jobs: consecutive login failures and order payment timeouts.
 
-Both run ``applyInPandasWithState`` per key over a reorder buffer
-(:mod:`shoplens.streaming.keyed`), so events are matched in event order
-and each result is emitted once, when no later row can change it.  The
-carried state per key is tiny: the previous event for logins, the open
+Both see a key's rows in event order (:mod:`shoplens.streaming.keyed`), and each
+result is emitted once, when no later row can change it.  The carried
+state per key is tiny: the last failure for logins, the open
 creations for orders.  Rows older than the watermark are dropped and their
 ``seq`` written to a side table.
 """
@@ -20,7 +19,7 @@ from shoplens.plans.logins import LOGIN_WITHIN, WARNING_MSG
 from shoplens.plans.orders import PAID_MSG, PAY_WITHIN, TIMEOUT_MSG
 from shoplens.sources.lines import login_events
 from shoplens.streaming.event_time import keep_after_watermark, undated, with_event_time
-from shoplens.streaming.keyed import STATE_SCHEMA, run_keyed
+from shoplens.streaming.keyed import Rules, in_event_order
 from shoplens.streaming.sinks import write_batch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,62 +32,52 @@ OUTCOME_OUT = ("kind string, order_id bigint, create_seq bigint, create_time big
                "dropped_kind string, dropped_time bigint")
 
 
-def _columns(schema: str) -> list[str]:
-    return [part.strip().split(" ")[0] for part in schema.split(",")]
+class NeighbouringFails(Rules):
+    """Warn on two neighbouring failed logins of a user less than ``within`` s apart; carries the last fail."""
 
+    def __init__(self, within: int = LOGIN_WITHIN, message: str = WARNING_MSG):
+        self.within, self.message = within, message
 
-def _by_time(row):
-    return (row["t"], row["seq"])
+    def step(self, key, carried, row, out):
+        if not row["fail"]:
+            return []
+        for last in carried:
+            if row["t"] - last["t"] < self.within:
+                out.append({"kind": "warning", "user_id": key[0], "first_seq": last["seq"],
+                            "last_seq": row["seq"], "first_fail_time": last["t"],
+                            "last_fail_time": row["t"], "warning_msg": self.message})
+        return [row]
 
+    def settle(self, key, carried, now, out):
+        return [last for last in carried if now < last["t"] + self.within]
 
-def login_state_fn(within: int = LOGIN_WITHIN, message: str = WARNING_MSG):
-    """State function: warn on two neighbouring fails of a user less than ``within`` s apart."""
-    def step(key, prev, row, out):
-        if prev and prev["fail"] and row["fail"] and row["t"] - prev["t"] < within:
-            out.append({"kind": "warning", "user_id": key[0], "first_seq": prev["seq"],
-                        "last_seq": row["seq"], "first_fail_time": prev["t"],
-                        "last_fail_time": row["t"], "warning_msg": message})
-        return {"seq": row["seq"], "t": row["t"], "fail": bool(row["fail"])}
+    def settled_at(self, row):
+        return row["t"] + self.within if row["fail"] else None
 
-    def flush(key, prev, watermark_s, out):
-        # Later rows come at or after the watermark; past the limit they cannot pair.
-        if prev is None or not prev["fail"] or watermark_s > prev["t"] + within:
-            return None
-        return prev
 
-    def deadline(prev):
-        return prev["t"] + within
+class PaidInTime(Rules):
+    """Each creation's outcome, settled at its first later payment or after ``within`` s; carries open creations."""
 
-    return run_keyed(step, flush, _by_time, deadline, _columns(WARNING_OUT))
+    def __init__(self, within: int = PAY_WITHIN):
+        self.within = within
 
+    def _outcome(self, key, create, pay_time):
+        return {"kind": "outcome", "order_id": key[0], "create_seq": create["seq"], "create_time": create["t"],
+                "pay_time": pay_time, "result_msg": TIMEOUT_MSG if pay_time is None else PAID_MSG}
 
-def order_state_fn(within: int = PAY_WITHIN):
-    """State function: each creation's outcome, settled at its first later pay or at expiry."""
-    def step(key, open_creates, row, out):
-        open_creates = open_creates or []
+    def step(self, key, carried, row, out):
         if row["kind"] == "create":
-            return open_creates + [[row["seq"], row["t"]]]
-        for seq, t in open_creates:
-            paid = row["t"] - t < within
-            out.append({"kind": "outcome", "order_id": key[0], "create_seq": seq,
-                        "create_time": t, "pay_time": row["t"] if paid else None,
-                        "result_msg": PAID_MSG if paid else TIMEOUT_MSG})
+            return carried + [row]
+        out += [self._outcome(key, create, row["t"] if row["t"] - create["t"] < self.within else None) for create in carried]
         return []
 
-    def flush(key, open_creates, watermark_s, out):
-        waiting = []
-        for seq, t in open_creates or []:
-            if watermark_s >= t + within:
-                out.append({"kind": "outcome", "order_id": key[0], "create_seq": seq,
-                            "create_time": t, "pay_time": None, "result_msg": TIMEOUT_MSG})
-            else:
-                waiting.append([seq, t])
-        return waiting or None
+    def settle(self, key, carried, now, out):
+        late = [create for create in carried if now >= create["t"] + self.within]
+        out += [self._outcome(key, create, None) for create in late]
+        return [create for create in carried if create not in late]
 
-    def deadline(open_creates):
-        return min(t for _, t in open_creates) + within
-
-    return run_keyed(step, flush, _by_time, deadline, _columns(OUTCOME_OUT))
+    def settled_at(self, row):
+        return row["t"] + self.within if row["kind"] == "create" else None
 
 
 def _start_split(results: DataFrame, main_path: str, dropped_path: str, main_columns: list[str],
@@ -116,8 +105,7 @@ def login_warnings_stream(lines: DataFrame, delay: int = 1, within: int = LOGIN_
     events = with_event_time(login_events(lines), delay)
     rows = events.select("user_id", "seq", F.col("event_time").alias("t"),
                          (F.col("event_type") == F.lit("fail")).alias("fail"), undated(delay))
-    return rows.groupBy("user_id").applyInPandasWithState(
-        login_state_fn(within), WARNING_OUT, STATE_SCHEMA, "append", "EventTimeTimeout")
+    return in_event_order(rows, ["user_id"], NeighbouringFails(within), WARNING_OUT)
 
 
 def start_login_warnings(lines: DataFrame, warnings_path: str, dropped_path: str,
@@ -136,8 +124,7 @@ def order_outcomes_stream(orders: DataFrame, delay: int = 0,
     relevant = keep_after_watermark(events, F.col("event_type").isin("create", "pay"))
     rows = relevant.select("order_id", "seq", F.col("event_time").alias("t"),
                            F.col("event_type").alias("kind"), undated(delay))
-    return rows.groupBy("order_id").applyInPandasWithState(
-        order_state_fn(within), OUTCOME_OUT, STATE_SCHEMA, "append", "EventTimeTimeout")
+    return in_event_order(rows, ["order_id"], PaidInTime(within), OUTCOME_OUT)
 
 
 def start_order_outcomes(orders: DataFrame, paid_path: str, timed_out_path: str,

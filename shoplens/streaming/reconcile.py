@@ -1,7 +1,7 @@
 """Live reconciliation of a payment stream with a receipt stream.
 
 Payments and receipts are merged into one stream with a ``side`` column and
-grouped by transaction id.  Per id, a reorder buffer releases events in
+grouped by transaction id.  Each id's events are taken in
 ``(event time, payments first, seq)`` order once the watermark (the lower
 of the two inputs' watermarks) has passed them.  The carried state is at
 most one event waiting for a partner:
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.reconcile import (MATCHED, RESULT_COLUMNS, SUPERSEDED, UNMATCHED_PAYMENT,
                                           UNMATCHED_RECEIPT)
 from shoplens.streaming.event_time import EVENT_TS, keep_after_watermark, undated, with_event_time
-from shoplens.streaming.keyed import STATE_SCHEMA, run_keyed
+from shoplens.streaming.keyed import Rules, in_event_order
 from shoplens.streaming.sinks import write_batch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,10 +40,6 @@ RESULT_OUT = ("kind string, tx_id string, status string, pay_seq bigint, order_i
 PAY, RECEIPT = "order_log", "receipt_log"
 
 
-def _columns(schema: str) -> list[str]:
-    return [part.strip().split(" ")[0] for part in schema.split(",")]
-
-
 def _side_fields(row) -> dict:
     if row["side"] == PAY:
         return {"pay_seq": row["seq"], "order_id": row["order_id"],
@@ -60,36 +56,35 @@ def _unmatched(row) -> str:
     return UNMATCHED_PAYMENT if row["side"] == PAY else UNMATCHED_RECEIPT
 
 
-def reconcile_state_fn(tolerance: int = 3):
-    """State function pairing payments and receipts of one transaction id."""
-    def step(key, waiting, row, out):
-        if row["tx_id"] is None or row["tx_id"] == "":
-            out.append(_alone(row, UNMATCHED_RECEIPT))
-            return waiting
-        if waiting is None:
-            return row
-        close = row["t"] - waiting["t"] <= tolerance
-        if close and row["side"] != waiting["side"]:
-            out.append({"kind": "result", "tx_id": row["tx_id"], "status": MATCHED,
-                        **_side_fields(waiting), **_side_fields(row)})
-            return None
-        status = SUPERSEDED if close else _unmatched(waiting)
-        out.append(_alone(waiting, status))
-        return row
+class PairWithin(Rules):
+    """Pair payments and receipts of one transaction id at most ``tolerance`` s apart; carries the one that waits."""
 
-    def flush(key, waiting, watermark_s, out):
-        if waiting is not None and watermark_s > waiting["t"] + tolerance:
-            out.append(_alone(waiting, _unmatched(waiting)))
-            return None
-        return waiting
+    def __init__(self, tolerance: int = 3):
+        self.tolerance = tolerance
 
-    def deadline(waiting):
-        return waiting["t"] + tolerance
+    def order(self, row):
+        return row["t"], 0 if row["side"] == PAY else 1, row["seq"]
+
+    def step(self, key, carried, row, out):
+        if row["tx_id"] is None or row["tx_id"] == "":
+            out.append(_alone(row, UNMATCHED_RECEIPT))
+            return carried
+        for waiting in carried:
+            close = row["t"] - waiting["t"] <= self.tolerance
+            if close and row["side"] != waiting["side"]:
+                out.append({"kind": "result", "tx_id": row["tx_id"], "status": MATCHED,
+                            **_side_fields(waiting), **_side_fields(row)})
+                return []
+            out.append(_alone(waiting, SUPERSEDED if close else _unmatched(waiting)))
+        return [row]
 
-    def ordering(row):
-        return (row["t"], 0 if row["side"] == PAY else 1, row["seq"])
+    def settle(self, key, carried, now, out):
+        passed = [row for row in carried if now > row["t"] + self.tolerance]
+        out += [_alone(row, _unmatched(row)) for row in passed]
+        return [row for row in carried if row not in passed]
 
-    return run_keyed(step, flush, ordering, deadline, _columns(RESULT_OUT))
+    def settled_at(self, row):
+        return row["t"] + self.tolerance + 1
 
 
 def reconcile_stream(orders: DataFrame, receipts: DataFrame, delay: int = 1,
@@ -109,12 +104,11 @@ def reconcile_stream(orders: DataFrame, receipts: DataFrame, delay: int = 1,
     has_id = F.coalesce(F.col("tx_id") != F.lit(""), F.lit(False))
     recs = recs.select("tx_id", F.when(~has_id, F.col("seq")).alias("solo"),
                        F.lit(RECEIPT).alias("side"), "seq", F.col("event_time").alias("t"),
-                       F.lit(0).cast("bigint").alias("order_id"),   # a null would turn all ids into floats
+                       F.lit(None).cast("bigint").alias("order_id"),
                        F.lit(None).cast("string").alias("event_type"), "pay_channel", EVENT_TS)
     merged = pays.unionByName(recs)
     merged = merged.select(*[c for c in merged.columns if c != EVENT_TS], undated(delay))
-    return merged.groupBy("tx_id", "solo").applyInPandasWithState(
-        reconcile_state_fn(tolerance), RESULT_OUT, STATE_SCHEMA, "append", "EventTimeTimeout")
+    return in_event_order(merged, ["tx_id", "solo"], PairWithin(tolerance), RESULT_OUT)
 
 
 def start_reconcile(orders: DataFrame, receipts: DataFrame, paths: dict, dropped_path: str,
