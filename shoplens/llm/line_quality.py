@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shoplens.llm.common import LINE_WITH_WORD, WORD, WORD_GAP, read_documents, stored
 
 LEAST_WORDS, MOST_REPEATED_PERCENT, WINDOW = 10, 20, 5
-# A line found in more distinct texts of one host than this is boilerplate; a document
-# that keeps less than this share of its words without such lines is depleted.
-MOST_TEXTS, LEAST_LEFT = 100, 0.20
+# A line found in this share of a host's distinct texts, and in so many at least, is boilerplate; a
+# document that keeps less than LEAST_LEFT of its words without such lines is depleted.
+COMMON_SHARE, LEAST_TEXTS, LEAST_LEFT = 0.05, 10, 0.20
 SYMBOLS = r"[#*$%&|<>]"
 
 
@@ -71,13 +71,14 @@ def measure(docs: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(covered_words("starts"), F.lit(0)).cast("long")).drop("starts")
 
 
-def judge(docs: DataFrame, most_texts: int = MOST_TEXTS, least_left: float = LEAST_LEFT) -> DataFrame:
+def judge(docs: DataFrame, common_share: float = COMMON_SHARE, least_texts: int = LEAST_TEXTS,
+          least_left: float = LEAST_LEFT) -> DataFrame:
     """Quality counts and a verdict for every row of ``docs (doc_id, source, text)``.
 
     A document fails the base rules with fewer than ``LEAST_WORDS`` words or with more
-    than a fifth of them in repeated five-word windows.  Beyond that, a line carried by more than
-    ``most_texts`` distinct texts of one source is boilerplate: it is taken out everywhere but in
-    the document with the smallest id, and a document that keeps less than
+    than a fifth of them in repeated five-word windows.  Beyond that, a line carried by at least
+    ``common_share`` of a source's distinct texts, and by ``least_texts`` or more, is boilerplate, whatever
+    the size of the corpus: it is taken out everywhere but in the document with the smallest id, and a document that keeps less than
     ``least_left`` of its words is rejected.  Exact copies count as one text, so a
     page that is merely copied often does not turn its own lines into boilerplate.
 
@@ -88,9 +89,12 @@ def judge(docs: DataFrame, most_texts: int = MOST_TEXTS, least_left: float = LEA
     rows = stored(measure(docs), "line-measures")
     texts = rows.groupBy("source", "text_hash").agg(F.min("row").alias("row"))
     first = rows.join(texts.select("row"), "row", "left_semi")
+    hosts = texts.groupBy(F.col("source").alias("of")).agg(F.count("*").alias("size"))
     frequent = (first.select("source", "doc_id", F.explode(F.array_distinct("lines.line")).alias("line"))
                 .groupBy("source", "line").agg(F.count("*").alias("texts"), F.min("doc_id").alias("first_id"))
-                .filter(F.col("texts") > most_texts)
+                .filter(F.col("texts") >= least_texts)
+                .join(hosts, F.col("source").eqNullSafe(F.col("of")))
+                .filter(F.col("texts") >= common_share * F.col("size"))
                 .select(F.col("source").alias("host"), F.col("line").alias("common"), "first_id"))
     lost = (rows.select("row", "doc_id", "source", F.explode("lines").alias("l"))
             .join(stored(frequent, "frequent-lines"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -120,9 +121,34 @@ def test_documents_made_of_boilerplate_lines_are_rejected(spark):
     rows = [(i, f"{menu}\n{own[i]}", "a") for i in range(30)]                 # keep most words
     rows += [(100 + i, f"{menu}\n{menu.upper()}\nonly{i}", "a") for i in range(9)]  # keep one word
     rows += [(200, f"{menu}\nonly here", "b")]                                # another host
-    got = {r.doc_id: r for r in judge(corpus(spark, rows), most_texts=20).collect()}
+    got = {r.doc_id: r for r in judge(corpus(spark, rows), least_texts=20).collect()}
     assert all(got[i].kept for i in range(30)) and got[200].kept
     assert not any(got[100 + i].kept for i in range(9))
     assert got[0].n_boilerplate_words == 0 and got[1].n_boilerplate_words == 10
     copies = [(i, menu + "\n" + own[0], "a") for i in range(50)]              # copies are one text
-    assert all(r.kept for r in judge(corpus(spark, copies), most_texts=20).collect())
+    assert all(r.kept for r in judge(corpus(spark, copies), least_texts=20).collect())
+
+
+@pytest.mark.parametrize("share, least", [(0.05, 10), (0.2, 2), (0.1, 1)])
+def test_verdicts_match_plain_python(spark, share, least):
+    rng = random.Random(least)
+    # Made-up pages: some lines common on every host, others on one, and a few whole copies.
+    lines = [" ".join(f"l{i}w{k}" for k in range(rng.randrange(4, 12))) for i in range(60)]
+    rows = [(i, "\n".join(sorted({rng.choice(lines[:rng.choice((3, 20, 60))]) for _ in range(rng.randrange(1, 5))})),
+             rng.choice(["a", "a", "b", None])) for i in range(300)]
+    rows += [(300 + k, *rows[7 * k][1:]) for k in range(20)]
+    texts = {(source, text): i for i, text, source in reversed(rows)}
+    holders = defaultdict(list)
+    for (source, text), i in texts.items():
+        for line in set(text.split("\n")):
+            holders[source, line].append(i)
+    sizes = Counter(source for source, _ in texts)
+    expected = {}
+    for i, text, source in rows:
+        lost = sum(len(line.split()) for line in text.split("\n")
+                   if len(holders[source, line]) >= max(least, share * sizes[source]) and i != min(holders[source, line]))
+        n = len(text.split())
+        expected[i] = (lost, n >= 10 and n - lost >= 0.2 * n)
+    got = {r.doc_id: (r.n_boilerplate_words, r.kept) for r in judge(corpus(spark, rows), share, least).collect()}
+    assert got == expected
+    assert any(lost for lost, _ in got.values()) and len({kept for _, kept in got.values()}) == 2
