@@ -5,70 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.session import scratch_path
+from shoplens.operators.components import components
+from shoplens.session import clear_scratch, stored
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 LINE_WITH_WORD = r"[^\x20\x09-\x0D]"
 
-# Folders written by this process, so that clear_scratch removes nothing else.
-_written: list[str] = []
-
-
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of a corpus folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the shared scratch folder and read it from there.
-
-    Cuts lineage like a checkpoint: whatever is built on the result starts from
-    files that every executor can read, in compressed columns.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    _written.append(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch tables of this process; call it once results are written."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    while _written:
-        path = jvm.org.apache.hadoop.fs.Path(_written.pop())
-        path.getFileSystem(conf).delete(path, True)
-
-
 def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
     """Hint a broadcast if ``df`` has at most ``rows`` rows; else let Spark shuffle the join."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
-def components(edges: DataFrame, purpose: str = "components") -> DataFrame:
-    """Connected components of ``edges (a, b)``: rows ``(id, component)``, the smallest id reachable.
-
-    Each round gives every node the smallest label among itself and its
-    neighbours, then lets every label jump to its own node's label, so the
-    rounds grow with the logarithm of a component's diameter in practice.  Labels
-    are written to the shared folder each round; nothing is collected.
-    """
-    both = edges.select(F.explode(F.array(*[
-        F.struct(F.col(x).alias("id"), F.col(y).alias("other")) for x in "ab" for y in "ab"])).alias("e"))
-    both = stored(both.select("e.*").distinct(), f"{purpose}-edges")     # every node is its own neighbour
-    labels = stored(both.groupBy("id").agg(F.min("other").alias("component")), f"{purpose}-labels")
-    while True:
-        near = (both.join(labels.select(F.col("id").alias("other"), "component"), "other").groupBy("id").agg(
-            F.min("component").alias("next"), F.min(F.expr("if(other = id, component, null)")).alias("old")))
-        jump = labels.select(F.col("id").alias("next"), F.col("component").alias("jumped"))
-        moved = stored(near.join(jump, "next").select(
-            "id", F.least("next", "jumped").alias("component"), "old"), f"{purpose}-labels")
-        labels = moved.select("id", "component")
-        if moved.filter("component <> old").isEmpty():
-            return labels
-
-
 # Stands for a null id wherever documents are ordered by id: it comes after all others.
 LAST_ID = (1 << 63) - 1
 

@@ -18,6 +18,8 @@ WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 12
 # Training rows of each language, and windows taken from each: the bound of what reaches the driver.
 SAMPLE_ROWS, SAMPLE_WINDOWS = 1000, 2
 EPOCHS, BATCH, RATE = 6, 64, 0.01
+# Windows whose filter responses are in memory together.
+AT_ONCE = 2048
 UNKNOWN = "und"
 
 
@@ -42,8 +44,9 @@ class ByteNetwork:
             yield found
 
     def predict(self, windows: np.ndarray) -> np.ndarray:
-        """Probability of every language for each window."""
-        peaks = np.concatenate([r.max(1) for r in self.responses(windows)], 1)
+        """Probability of every language for each window; however many there are, a bounded number is held at once."""
+        parts = [windows[k:k + AT_ONCE] for k in range(0, max(1, len(windows)), AT_ONCE)]
+        peaks = np.concatenate([np.concatenate([r.max(1) for r in self.responses(part)], 1) for part in parts])
         return softmax(np.maximum(peaks + self.bias, 0) @ self.weights + self.offset)
 
 

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
+
+from shoplens.llm import language_id
 from shoplens.llm.common import hashed_sample
-from shoplens.llm.language_id import identify, keep_identified
+from shoplens.llm.language_id import WINDOW, identify, keep_identified, train
 from tests.llm.rows import SCHEMA, corpus, odd_rows
 
 SYLLABLES = {"aa": "ka lo mi tu ren sha vo".split(), "bb": "été oux quel ain eur ique".split(),
@@ -53,3 +57,17 @@ def test_an_id_repeated_often_leaves_its_group_in_the_sample(spark):
     rows = [(i, "text", "a") for i in range(40)] + [(7, "text", "a")] * 5000
     got = hashed_sample(corpus(spark, rows), "source", 100).collect()
     assert len(got) == 100
+
+
+def test_windows_score_alike_however_many_are_held_at_once(monkeypatch):
+    net = train(["kalomi tu " * 40, "schlo zw " * 40], ["aa", "cc"])
+    windows = np.random.default_rng(3).integers(0, 256, (23, WINDOW), np.uint8)
+    whole = net.predict(windows)
+    # The plain sum over filters, bytes and places that the batched arithmetic stands for.
+    peaks = [max(sum(table[k][window[place + k]][f] for k in range(len(table))) for place in range(WINDOW - len(table) + 1))
+             for window in windows[:2] for table in net.filters for f in range(table.shape[2])]
+    scores = np.exp(np.maximum(np.reshape(peaks, (2, -1)) + net.bias, 0) @ net.weights + net.offset)
+    assert whole[:2] == pytest.approx(scores / scores.sum(1, keepdims=True), rel=1e-3)
+    monkeypatch.setattr(language_id, "AT_ONCE", 5)
+    assert net.predict(windows) == pytest.approx(whole, rel=1e-5)
+    assert net.predict(windows[:0]).shape == (0, 2)
