@@ -61,15 +61,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 # Folders written by this process, so that clear_scratch removes nothing else.
 _written: list[str] = []
 
+# Spark deletes a query's shuffle files when it ends; without this, when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared scratch folder and read it from there.
 
     Cuts lineage like a checkpoint: whatever is built on the result starts from
-    files that every executor can read, in compressed columns.
+    files that every executor can read, in compressed columns.  Nothing needs the
+    shuffles behind it any more, so a job of many steps takes the disk of one step at a time.
     """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    path, conf = scratch_path(df.sparkSession, purpose), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     _written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
