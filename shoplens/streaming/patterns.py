@@ -67,14 +67,14 @@ class PaidInTime(Rules):
 
     def step(self, key, carried, row, out):
         if row["kind"] == "create":
-            return carried + [row]
+            carried.append(row)
+            return carried
         out += [self._outcome(key, create, row["t"] if row["t"] - create["t"] < self.within else None) for create in carried]
         return []
 
     def settle(self, key, carried, now, out):
-        late = [create for create in carried if now >= create["t"] + self.within]
-        out += [self._outcome(key, create, None) for create in late]
-        return [create for create in carried if create not in late]
+        out += [self._outcome(key, create, None) for create in carried if now >= create["t"] + self.within]
+        return [create for create in carried if now < create["t"] + self.within]
 
     def settled_at(self, row):
         return row["t"] + self.within if row["kind"] == "create" else None

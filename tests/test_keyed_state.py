@@ -64,3 +64,25 @@ def test_a_busy_key_costs_its_new_rows_only():
     assert costs[0] == 2000 and max(costs[1:]) <= 12
     assert [(w.first_seq, w.last_seq) for w in warned] == [(9000 + k, 9001 + k) for k in range(len(warned))]
     assert len(warned) >= 45
+
+
+def test_keys_that_share_a_state_cost_a_few_calls_and_stay_apart():
+    calls, timers = [], set()
+
+    class Calls(Counted):
+        def __getattribute__(self, name):
+            if name in ("getValue", "updateValue", "containsKey", "removeKey", "get", "exists", "clear", "update"):
+                calls.append(name)
+            return super().__getattribute__(name)
+
+    row = StructType([StructField("user_id", LongType()), *ROW.fields])
+    job = InEventOrder(NeighbouringFails(10), row, ["kind", "user_id", "first_seq", "last_seq"], ("user_id",))
+    job.init(SimpleNamespace(getMapState=lambda *_: Calls(), getValueState=lambda *_: Calls(), registerTimer=timers.add))
+    # Made-up accounts: 500 of them fail at 3,598 s and 3,603 s, on both sides of an hour.
+    rows = [Row(user_id=k % 500, seq=k, t=3598 if k < 500 else 3603, fail=True) for k in range(1000)]
+    assert not list(job.handleInputRows((7,), iter(rows), SimpleNamespace(getCurrentWatermarkInMs=lambda: 0)))
+    clock, found = SimpleNamespace(getCurrentWatermarkInMs=lambda: 3_650_000), []
+    for timer in sorted(timers):
+        found += job.handleExpiredTimer((7,), clock, SimpleNamespace(getExpiryTimeInMs=lambda timer=timer: timer))
+    assert sorted((w.user_id, w.first_seq, w.last_seq) for w in found) == [(k, k, k + 500) for k in range(500)]
+    assert len(calls) < 30
