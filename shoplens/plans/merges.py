@@ -22,7 +22,7 @@ from shoplens.functions.fields import floor_div, shifted
 from shoplens.operators.windows import pane_counts, top_n_per_window, window_ends
 from shoplens.plans.items import ITEM_SLIDE, ITEM_TOP_N, ITEM_WINDOW
 from shoplens.plans.orders import OUTCOME_COLUMNS, PAY_WITHIN, outcomes
-from shoplens.session import scratch_path
+from shoplens.session import scratch_path, stored
 from shoplens.sources.lines import behavior_events, page_views
 from shoplens.sources.partitioned import high_water_mark, read_or_none, record_batch, replace_rows
 from shoplens.sources.tables import read_table
@@ -74,7 +74,8 @@ class HotItemsTable:
             return
         staging = os.path.join(self.path, "_staging", f"{low}-{high}")
         delta = pane_counts(page_views(behavior_events(fresh)), "item_id", slide=self.slide)
-        delta = delta.withColumn("day", _day(F.col("pane")))
+        # The batch is parsed once; all that follows reads these few rows.
+        delta = stored(delta.withColumn("day", _day(F.col("pane"))), "hot-items-batch")
         # Pane state: each touched (item, pane) gets its old count plus the batch's.
         touched_panes = delta.select("item_id", "pane", "day")
         old_panes = read_or_none(self.spark, self.panes_path)

@@ -91,3 +91,17 @@ def test_hot_items_table_recovers_from_a_failed_commit(spark, monkeypatch):
     table.apply(second)
     expected = items.hot_items(spark, folder)
     assert _sorted(table.read()) == _sorted(expected.select(*table.read().columns))
+
+
+def test_a_batch_of_lines_is_read_twice_at_most(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up page views, one a minute.
+    lines = spark.range(500).selectExpr("id as seq", "concat('1,', id % 5, ',1,pv,', 1700000000 + id * 60) as value")
+    merges.HotItemsTable(spark, os.path.join(tempfile.mkdtemp(), "hot")).apply(lines.mapInArrow(counted, lines.schema))
+    assert read.value <= 2 * 500        # once for the range of seq, once for the counts
