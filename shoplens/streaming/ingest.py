@@ -11,6 +11,8 @@ from shoplens.streaming.sinks import batch_folder, write_batch
 
 # Lower bits of an arrival number that count the lines of one micro-batch; the upper ones hold its id.
 BATCH_BITS = 36
+# A micro-batch of events on more days than these is compared with the whole table.
+MOST_DAYS = 1000
 
 PARSERS = {
     "behavior": (L.parse_behavior, L.BEHAVIOR_COLUMNS),
@@ -83,7 +85,9 @@ def start_events_once(lines: DataFrame, events_path: str, checkpoint: str, trigg
             new = new.persist()
             known = batch.sparkSession.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in new.schema)}, batch bigint"
                                                    ).parquet(events_path).where(F.col("batch") < batch_id)
-            known = known.join(new.select("day").distinct(), "day", "left_semi")
+            # The days are few and choose folders; a join by day would send all events of a day to one task.
+            days = [row.day for row in new.select("day").distinct().limit(MOST_DAYS + 1).collect()]
+            known = known.where(F.col("day").isin(days)) if len(days) <= MOST_DAYS else known
             once = new.join(known, ["day", *event], "left_anti")
         else:
             once = new
