@@ -1,10 +1,9 @@
 """Live pattern jobs: consecutive login failures and order payment timeouts.
 
-Both see a key's rows in event order (:mod:`shoplens.streaming.keyed`), and each
-result is emitted once, when no later row can change it.  The carried
-state per key is tiny: the last failure for logins, the open
-creations for orders.  Rows older than the watermark are dropped and their
-``seq`` written to a side table.
+Each result is emitted once, when no later row can change it.  Logins are seen per user in event order
+(:mod:`shoplens.streaming.keyed`), which carries the last failure.  Orders run the plan of the batch job over the
+rows that have become final (:mod:`shoplens.streaming.settling`) and hold back open
+creations.  Rows that come too late are dropped and written to a side table.
 """
 
 from __future__ import annotations
@@ -15,11 +14,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.fields import shifted
 from shoplens.plans.logins import LOGIN_WITHIN, WARNING_MSG
-from shoplens.plans.orders import PAID_MSG, PAY_WITHIN, TIMEOUT_MSG
+from shoplens.plans.orders import OUTCOME_COLUMNS, PAID_MSG, PAY_WITHIN, TIMEOUT_MSG, outcomes
 from shoplens.sources.lines import login_events
-from shoplens.streaming.event_time import keep_after_watermark, undated, with_event_time
+from shoplens.streaming.event_time import undated, with_event_time
 from shoplens.streaming.keyed import Rules, in_event_order
+from shoplens.streaming.settling import start_settling
 from shoplens.streaming.sinks import write_batch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,9 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WARNING_OUT = ("kind string, user_id bigint, first_seq bigint, last_seq bigint, "
                "first_fail_time bigint, last_fail_time bigint, warning_msg string, "
                "dropped_seq bigint, dropped_side string")
-OUTCOME_OUT = ("kind string, order_id bigint, create_seq bigint, create_time bigint, "
-               "pay_time bigint, result_msg string, dropped_seq bigint, dropped_key bigint, "
-               "dropped_kind string, dropped_time bigint")
+ORDERS = "order_log"
 
 
 class NeighbouringFails(Rules):
@@ -55,51 +54,6 @@ class NeighbouringFails(Rules):
         return row["t"] + self.within if row["fail"] else None
 
 
-class PaidInTime(Rules):
-    """Each creation's outcome, settled at its first later payment or after ``within`` s; carries open creations."""
-
-    def __init__(self, within: int = PAY_WITHIN):
-        self.within = within
-
-    def _outcome(self, key, create, pay_time):
-        return {"kind": "outcome", "order_id": key[0], "create_seq": create["seq"], "create_time": create["t"],
-                "pay_time": pay_time, "result_msg": TIMEOUT_MSG if pay_time is None else PAID_MSG}
-
-    def step(self, key, carried, row, out):
-        if row["kind"] == "create":
-            carried.append(row)
-            return carried
-        out += [self._outcome(key, create, row["t"] if row["t"] - create["t"] < self.within else None) for create in carried]
-        return []
-
-    def settle(self, key, carried, now, out):
-        out += [self._outcome(key, create, None) for create in carried if now >= create["t"] + self.within]
-        return [create for create in carried if now < create["t"] + self.within]
-
-    def settled_at(self, row):
-        return row["t"] + self.within if row["kind"] == "create" else None
-
-
-def _start_split(results: DataFrame, main_path: str, dropped_path: str, main_columns: list[str],
-                 checkpoint: str, trigger: dict | None, dropped_columns: dict[str, str], split=None):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        main = batch.where(F.col("kind") != F.lit("dropped"))
-        if split is None:
-            write_batch(main.select(*main_columns), main_path, batch_id)
-        else:
-            split(main, batch_id)
-        write_batch(batch.where(F.col("kind") == F.lit("dropped"))
-                    .select(*[F.col(column).alias(name) for name, column in dropped_columns.items()]),
-                    dropped_path, batch_id)
-        batch.unpersist()
-
-    writer = (results.writeStream.outputMode("append").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint)
-              .trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
-
-
 def login_warnings_stream(lines: DataFrame, delay: int = 1, within: int = LOGIN_WITHIN) -> DataFrame:
     """Warnings (and dropped late lines) from a stream of raw login lines."""
     events = with_event_time(login_events(lines), delay)
@@ -113,18 +67,30 @@ def start_login_warnings(lines: DataFrame, warnings_path: str, dropped_path: str
     """The live login-failure job: warnings once final, late lines to a side table."""
     columns = ["user_id", "first_seq", "last_seq", "first_fail_time", "last_fail_time",
                "warning_msg"]
-    return _start_split(login_warnings_stream(lines, delay), warnings_path, dropped_path,
-                        columns, checkpoint, trigger, {"feed": "dropped_side", "seq": "dropped_seq"})
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(batch.where(F.col("kind") != F.lit("dropped")).select(*columns), warnings_path, batch_id)
+        write_batch(batch.where(F.col("kind") == F.lit("dropped"))
+                    .select(F.col("dropped_side").alias("feed"), F.col("dropped_seq").alias("seq")), dropped_path, batch_id)
+        batch.unpersist()
+
+    writer = (login_warnings_stream(lines, delay).writeStream.outputMode("append").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"availableNow": True})))
+    return writer.start()
 
 
-def order_outcomes_stream(orders: DataFrame, delay: int = 0,
-                          within: int = PAY_WITHIN) -> DataFrame:
-    """Creation outcomes (and dropped late rows) from a stream of order events."""
-    events = with_event_time(orders, delay)
-    relevant = keep_after_watermark(events, F.col("event_type").isin("create", "pay"))
-    rows = relevant.select("order_id", "seq", F.col("event_time").alias("t"),
-                           F.col("event_type").alias("kind"), undated(delay))
-    return in_event_order(rows, ["order_id"], PaidInTime(within), OUTCOME_OUT)
+def settled_outcomes(orders: DataFrame, now: int, within: int = PAY_WITHIN) -> DataFrame:
+    """The outcome of each creation, ``open`` while an order event at or after ``now`` may still be its payment in time."""
+    in_time = F.coalesce(shifted(F.col("create_time"), within) > F.lit(now), F.lit(False))
+    return outcomes(orders, within).withColumn("open", F.col("pay_time").isNull() & in_time)
+
+
+def open_creations(found: DataFrame) -> DataFrame:
+    """The order events behind open outcomes."""
+    return found.select(F.lit(ORDERS).alias("feed"), F.col("create_seq").alias("seq"), "order_id",
+                        F.lit("create").alias("event_type"), F.col("create_time").alias("event_time"))
 
 
 def start_order_outcomes(orders: DataFrame, paid_path: str, timed_out_path: str,
@@ -134,15 +100,13 @@ def start_order_outcomes(orders: DataFrame, paid_path: str, timed_out_path: str,
 
     Creations and payments that came too late go to a third, whole, so that they can be replayed.
     """
-    columns = ["order_id", "create_seq", "create_time", "pay_time", "result_msg"]
-
-    def split(outcomes: DataFrame, batch_id: int) -> None:
-        paid = outcomes.where(F.col("result_msg") == F.lit(PAID_MSG))
-        write_batch(paid.select(*columns), paid_path, batch_id)
-        write_batch(outcomes.where(F.col("result_msg") == F.lit(TIMEOUT_MSG)).select(*columns),
-                    timed_out_path, batch_id)
-
-    return _start_split(order_outcomes_stream(orders, delay), paid_path, dropped_path, columns,
-                        checkpoint, trigger,
-                        {"seq": "dropped_seq", "order_id": "dropped_key", "event_type": "dropped_kind",
-                         "event_time": "dropped_time"}, split)
+    columns = ["seq", "order_id", "event_type", "event_time"]
+
+    def write(found: DataFrame, batch_id: int) -> None:
+        for message, path in ((PAID_MSG, paid_path), (TIMEOUT_MSG, timed_out_path)):
+            write_batch(found.where(F.col("result_msg") == F.lit(message)).select(*OUTCOME_COLUMNS), path, batch_id)
+
+    return start_settling(
+        orders.select(*columns, F.lit(ORDERS).alias("feed")), (ORDERS,), F.col("event_type").isin("create", "pay"),
+        settled_outcomes, open_creations, write, lambda late, batch_id: write_batch(late.select(*columns), dropped_path, batch_id),
+        checkpoint, delay, trigger)
