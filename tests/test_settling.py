@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from shoplens.streaming.patterns import start_order_outcomes
+from shoplens.plans.orders import OUTCOME_COLUMNS, outcomes
+from shoplens.streaming.patterns import open_creations, settled_outcomes, start_order_outcomes
 from shoplens.streaming.sinks import batch_folder, read_batches
 from shoplens.streaming.sources import ORDER_SCHEMA, file_feed
 
@@ -18,3 +19,17 @@ def test_only_open_creations_wait_between_batches(spark, tmp_path):
     assert sorted(r.order_id for r in read_batches(spark, paths[1]).collect()) == [180, 181, 182, 183, 184]
     waiting = spark.read.parquet(batch_folder(f"{paths[3]}-waiting", 0))
     assert sorted(r.order_id for r in waiting.collect()) == list(range(185, 200))
+
+
+def test_a_creation_held_back_is_settled_by_its_later_payment(spark):
+    events = "seq bigint, order_id bigint, event_type string, event_time bigint, feed string"
+    rows = [(1, 1, "create", 100, "order_log"), (2, 2, "create", 100, "order_log"), (3, 1, "create", None, "order_log"),
+            (4, 1, "pay", 999, "order_log"), (5, 2, "pay", 1000, "order_log")]
+    first = settled_outcomes(spark.createDataFrame(rows[:3], events), 500)
+    assert [r.create_seq for r in first.where("not open").collect()] == [3]
+    rest = open_creations(first.where("open")).unionByName(spark.createDataFrame(rows[3:], events))
+    last = settled_outcomes(rest, 1001)
+    assert last.where("open").isEmpty()
+    found = first.where("not open").unionByName(last).select(*OUTCOME_COLUMNS)
+    assert sorted(map(str, found.collect())) == sorted(map(str, outcomes(
+        spark.createDataFrame(rows, events)).select(*OUTCOME_COLUMNS).collect()))
