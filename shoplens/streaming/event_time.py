@@ -29,8 +29,3 @@ def undated(delay: int) -> Column:
     """
     never = F.when(F.col("seq") < F.lit(-1), F.col(EVENT_TS))
     return never.alias(EVENT_TS, metadata={"spark.watermarkDelayMs": delay * 1000})
-
-
-def keep_after_watermark(events: DataFrame, predicate: Column) -> DataFrame:
-    """Filter rows without letting the filter move below the watermark."""
-    return events.where(F.when(predicate, F.col(EVENT_TS)).isNotNull())

@@ -1,114 +1,50 @@
 """Live reconciliation of a payment stream with a receipt stream.
 
-Payments and receipts are merged into one stream with a ``side`` column and
-grouped by transaction id.  Each id's events are taken in
-``(event time, payments first, seq)`` order once the watermark (the lower
-of the two inputs' watermarks) has passed them.  The carried state is at
-most one event waiting for a partner:
+Payments and receipts that have become final (:mod:`shoplens.streaming.settling`; the clock is the lower one of the two
+feeds) are reconciled by the plan of the batch job.  An event left without a partner is held back
+while a later one could still pair with it or supersede it, and takes part again in the next
+micro-batch; every other result is written at once.  Matched events leave the sequence of their
+transaction id in pairs, so those that follow pair as they would in one run over all rows.
 
-* a released event linked to the waiting one (other side, at most
-  ``tolerance`` s apart) completes a ``matched`` pair, emitted at once;
-* otherwise the waiting event is settled -- ``superseded`` when the new
-  event is on its side within the tolerance, else unmatched -- and the new
-  event waits in its place;
-* a waiting event that no later event can reach any more is emitted as
-  unmatched once the watermark passes its time plus the tolerance.
-
-Receipts without a transaction id cannot pair and are emitted directly,
-each under its own key.
+Receipts without a transaction id cannot pair and are never held back.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.reconcile import (MATCHED, RESULT_COLUMNS, SUPERSEDED, UNMATCHED_PAYMENT,
-                                          UNMATCHED_RECEIPT)
-from shoplens.streaming.event_time import EVENT_TS, keep_after_watermark, undated, with_event_time
-from shoplens.streaming.keyed import Rules, in_event_order
+from shoplens.functions.fields import shifted
+from shoplens.operators.reconcile import (RESULT_COLUMNS, UNMATCHED_PAYMENT, UNMATCHED_RECEIPT,
+                                          reconcile)
+from shoplens.streaming.pairs import PAY, RECEIPT
+from shoplens.streaming.settling import start_settling
 from shoplens.streaming.sinks import write_batch
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-RESULT_OUT = ("kind string, tx_id string, status string, pay_seq bigint, order_id bigint, "
-              "event_type string, pay_time bigint, receipt_seq bigint, pay_channel string, "
-              "receipt_time bigint, dropped_seq bigint, dropped_side string")
-PAY, RECEIPT = "order_log", "receipt_log"
-
-
-def _side_fields(row) -> dict:
-    if row["side"] == PAY:
-        return {"pay_seq": row["seq"], "order_id": row["order_id"],
-                "event_type": row["event_type"], "pay_time": row["t"]}
-    return {"receipt_seq": row["seq"], "pay_channel": row["pay_channel"],
-            "receipt_time": row["t"]}
-
-
-def _alone(row, status: str) -> dict:
-    return {"kind": "result", "tx_id": row["tx_id"], "status": status, **_side_fields(row)}
-
 
-def _unmatched(row) -> str:
-    return UNMATCHED_PAYMENT if row["side"] == PAY else UNMATCHED_RECEIPT
+def both_sides(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The rows of both streams with the name of their feed and the columns of both."""
+    return orders.select(F.lit(PAY).alias("feed"), "seq", "tx_id", "order_id", "event_type",
+                         F.lit(None).cast("string").alias("pay_channel"), "event_time").unionByName(
+        receipts.select(F.lit(RECEIPT).alias("feed"), "seq", "tx_id", F.lit(None).cast("bigint").alias("order_id"),
+                        F.lit(None).cast("string").alias("event_type"), "pay_channel", "event_time"))
 
 
-class PairWithin(Rules):
-    """Pair payments and receipts of one transaction id at most ``tolerance`` s apart; carries the one that waits."""
+def settled_pairs(rows: DataFrame, now: int, tolerance: int = 3) -> DataFrame:
+    """Reconciliation results, ``open`` where an event at or after ``now`` may still reach one without a partner."""
+    found = reconcile(rows.where(F.col("feed") == PAY), rows.where(F.col("feed") == RECEIPT), tolerance)
+    # Only one time is set: the event is alone.
+    reached = shifted(F.coalesce("pay_time", "receipt_time"), tolerance + 1) > F.lit(now)
+    alone = F.col("status").isin(UNMATCHED_PAYMENT, UNMATCHED_RECEIPT) & (F.col("tx_id") != F.lit(""))
+    return found.withColumn("open", F.coalesce(alone & reached, F.lit(False)))
 
-    def __init__(self, tolerance: int = 3):
-        self.tolerance = tolerance
 
-    def order(self, row):
-        return row["t"], 0 if row["side"] == PAY else 1, row["seq"]
-
-    def step(self, key, carried, row, out):
-        if row["tx_id"] is None or row["tx_id"] == "":
-            out.append(_alone(row, UNMATCHED_RECEIPT))
-            return carried
-        for waiting in carried:
-            close = row["t"] - waiting["t"] <= self.tolerance
-            if close and row["side"] != waiting["side"]:
-                out.append({"kind": "result", "tx_id": row["tx_id"], "status": MATCHED,
-                            **_side_fields(waiting), **_side_fields(row)})
-                return []
-            out.append(_alone(waiting, SUPERSEDED if close else _unmatched(waiting)))
-        return [row]
-
-    def settle(self, key, carried, now, out):
-        passed = [row for row in carried if now > row["t"] + self.tolerance]
-        out += [_alone(row, _unmatched(row)) for row in passed]
-        return [row for row in carried if row not in passed]
-
-    def settled_at(self, row):
-        return row["t"] + self.tolerance + 1
-
-
-def reconcile_stream(orders: DataFrame, receipts: DataFrame, delay: int = 1,
-                     tolerance: int = 3) -> DataFrame:
-    """Reconciliation results (and dropped late rows) from order and receipt streams.
-
-    Every order row advances the order stream's event time; only rows with
-    a transaction id take part in matching.
-    """
-    pays = keep_after_watermark(with_event_time(orders, delay),
-                                F.coalesce(F.col("tx_id") != F.lit(""), F.lit(False)))
-    pays = pays.select("tx_id", F.lit(None).cast("bigint").alias("solo"),
-                       F.lit(PAY).alias("side"), "seq", F.col("event_time").alias("t"),
-                       "order_id", "event_type", F.lit(None).cast("string").alias("pay_channel"),
-                       EVENT_TS)
-    recs = with_event_time(receipts, delay)
-    has_id = F.coalesce(F.col("tx_id") != F.lit(""), F.lit(False))
-    recs = recs.select("tx_id", F.when(~has_id, F.col("seq")).alias("solo"),
-                       F.lit(RECEIPT).alias("side"), "seq", F.col("event_time").alias("t"),
-                       F.lit(None).cast("bigint").alias("order_id"),
-                       F.lit(None).cast("string").alias("event_type"), "pay_channel", EVENT_TS)
-    merged = pays.unionByName(recs)
-    merged = merged.select(*[c for c in merged.columns if c != EVENT_TS], undated(delay))
-    return in_event_order(merged, ["tx_id", "solo"], PairWithin(tolerance), RESULT_OUT)
+def waiting_events(found: DataFrame) -> DataFrame:
+    """The payments and receipts behind open results."""
+    return found.select(
+        F.when(F.col("status") == UNMATCHED_PAYMENT, F.lit(PAY)).otherwise(F.lit(RECEIPT)).alias("feed"),
+        F.coalesce("pay_seq", "receipt_seq").alias("seq"), "tx_id", "order_id", "event_type", "pay_channel",
+        F.coalesce("pay_time", "receipt_time").alias("event_time"))
 
 
 def start_reconcile(orders: DataFrame, receipts: DataFrame, paths: dict, dropped_path: str,
@@ -116,20 +52,14 @@ def start_reconcile(orders: DataFrame, receipts: DataFrame, paths: dict, dropped
     """The live reconciliation job: one table per status, late rows to a side table.
 
     ``paths`` maps each status (``matched``, ``unmatched_payment``,
-    ``unmatched_receipt``, ``superseded``) to its output folder.
+    ``unmatched_receipt``, ``superseded``) to its output folder.  Every order row advances the order
+    stream's clock; only rows with a transaction id take part in matching.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        results = batch.where(F.col("kind") == F.lit("result"))
+    def write(found: DataFrame, batch_id: int) -> None:
         for status, path in paths.items():
-            write_batch(results.where(F.col("status") == F.lit(status)).select(*RESULT_COLUMNS),
-                        path, batch_id)
-        write_batch(batch.where(F.col("kind") == F.lit("dropped"))
-                    .select(F.col("dropped_side").alias("feed"), F.col("dropped_seq").alias("seq")),
-                    dropped_path, batch_id)
-        batch.unpersist()
+            write_batch(found.where(F.col("status") == F.lit(status)).select(*RESULT_COLUMNS), path, batch_id)
 
-    writer = (reconcile_stream(orders, receipts, delay).writeStream.outputMode("append")
-              .foreachBatch(handle).option("checkpointLocation", checkpoint)
-              .trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
+    takes_part = (F.col("feed") == RECEIPT) | F.coalesce(F.col("tx_id") != F.lit(""), F.lit(False))
+    return start_settling(both_sides(orders, receipts), (PAY, RECEIPT), takes_part, settled_pairs, waiting_events, write,
+                          lambda late, batch_id: write_batch(late.select("feed", "seq"), dropped_path, batch_id),
+                          checkpoint, delay, trigger)

@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
+from pyspark.sql import functions as F
+
+from shoplens.operators.reconcile import RESULT_COLUMNS, reconcile
 from shoplens.plans.orders import OUTCOME_COLUMNS, outcomes
 from shoplens.streaming.patterns import open_creations, settled_outcomes, start_order_outcomes
+from shoplens.streaming.reconcile import PAY, RECEIPT, settled_pairs, waiting_events
+from shoplens.streaming.settling import ENDED
 from shoplens.streaming.sinks import batch_folder, read_batches
 from shoplens.streaming.sources import ORDER_SCHEMA, file_feed
 
@@ -33,3 +40,21 @@ def test_a_creation_held_back_is_settled_by_its_later_payment(spark):
     found = first.where("not open").unionByName(last).select(*OUTCOME_COLUMNS)
     assert sorted(map(str, found.collect())) == sorted(map(str, outcomes(
         spark.createDataFrame(rows, events)).select(*OUTCOME_COLUMNS).collect()))
+
+
+def test_payments_cut_into_batches_pair_as_in_one_run(spark):
+    # Made-up payments and receipts of two ids: long runs, repeats and gaps around the 3 s limit.
+    rng = random.Random(5)
+    schema = "feed string, seq bigint, tx_id string, order_id bigint, event_type string, pay_channel string, event_time bigint"
+    rows = [(rng.choice([PAY, RECEIPT]), k, rng.choice("ab"), None, None, None, rng.randrange(500, 700)) for k in range(150)]
+    held, got, before = [], [], -1
+    for now in (560, 601, 603, ENDED):
+        new = [row for row in rows if before <= row[6] < now]
+        found = settled_pairs(spark.createDataFrame(held + new, schema), now).persist()
+        got += found.where("not open").select(*RESULT_COLUMNS).collect()
+        held, before = [tuple(r[c] for c in ("feed", "seq", "tx_id", "order_id", "event_type", "pay_channel", "event_time"))
+                        for r in waiting_events(found.where("open")).collect()], now
+        assert len(held) <= 2                   # one for each id
+    whole = spark.createDataFrame(rows, schema)
+    exp = reconcile(whole.where(F.col("feed") == PAY), whole.where(F.col("feed") == RECEIPT)).select(*RESULT_COLUMNS)
+    assert not held and sorted(map(str, got)) == sorted(map(str, exp.collect()))
