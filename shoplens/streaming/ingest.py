@@ -51,7 +51,7 @@ def number_lines(lines: DataFrame, batch_id: int) -> DataFrame:
     before = Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     pieces = lines.groupBy("piece").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("lines")).select(
         F.col("piece").alias("of"), (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first")).alias("shift"))
-    return lines.join(pieces, F.col("piece") == F.col("of")).select(
+    return lines.join(F.broadcast(pieces), F.col("piece") == F.col("of")).select(
         (F.lit(batch_id << BATCH_BITS) + F.col("position") + F.col("shift")).alias("seq"), "value")
 
 
