@@ -20,6 +20,7 @@ from shoplens.streaming.keyed import END, LAST_SECOND
 from shoplens.streaming.sinks import batch_folder, write_batch
 
 NOTHING, ENDED = -2 ** 63, 2 ** 63 - 1
+PARTITIONS, TASK_ROWS = "spark.sql.shuffle.partitions", 100_000
 
 
 def clock_of(newest: dict, feeds: tuple[str, ...], delay: int) -> int:
@@ -46,20 +47,27 @@ def start_settling(rows: DataFrame, feeds: tuple[str, ...], counts: Column, sett
         if batch_id:
             clocks = spark.read.schema("feed string, newest bigint").parquet(batch_folder(clock_path, batch_id - 1))
             before = {r.feed: r.newest for r in clocks.collect()}            # one row for each feed
-        newest = {r.feed: r.newest for r in batch.where(time.between(0, LAST_SECOND)).groupBy("feed").agg(
-            F.max("event_time").alias("newest")).collect()}
-        newest = {feed: max(before.get(feed, 0), newest.get(feed, 0)) for feed in feeds}
+        dated = time.between(0, LAST_SECOND)
+        *newest, size = batch.agg(*[F.max(F.when(dated & (F.col("feed") == F.lit(feed)), time)) for feed in feeds], F.count(F.lit(1))).first()
+        newest = {feed: max(before.get(feed, 0), new or 0) for feed, new in zip(feeds, newest)}
         passed = min(before.get(feed, 0) for feed in feeds) - delay
         late = F.coalesce(time < F.lit(passed), F.lit(False)) if passed > 0 else F.lit(False)
         write_dropped(held.where(late), batch_id)
         held = held.where(~late)
         if batch_id:
-            held = held.unionByName(spark.read.schema(schema).parquet(batch_folder(waiting_path, batch_id - 1)))
+            waiting = spark.read.schema(schema).parquet(batch_folder(waiting_path, batch_id - 1))
+            held, size = held.unionByName(waiting), size + waiting.count()
         now = clock_of(newest, feeds, delay)
         final = F.lit(True) if now == ENDED else F.coalesce(time < F.lit(now), F.lit(True))
-        found = settle(held.where(final), now).persist()
-        write(found.where(~F.col("open")), batch_id)
-        write_batch(held.where(~final).unionByName(reopen(found.where("open"))), waiting_path, batch_id)
+        # Adaptive execution leaves streams out, so a small batch would be written as a file for every shuffle partition.
+        usual = spark.conf.get(PARTITIONS)
+        spark.conf.set(PARTITIONS, str(min(int(usual), 1 + size // TASK_ROWS)))
+        try:
+            found = settle(held.where(final), now).persist()
+            write(found.where(~F.col("open")), batch_id)
+            write_batch(held.where(~final).unionByName(reopen(found.where("open"))), waiting_path, batch_id)
+        finally:
+            spark.conf.set(PARTITIONS, usual)
         write_batch(spark.createDataFrame(list(newest.items()), "feed string, newest bigint").coalesce(1), clock_path, batch_id)
         found.unpersist()
         batch.unpersist()

@@ -28,6 +28,21 @@ def test_only_open_creations_wait_between_batches(spark, tmp_path):
     assert sorted(r.order_id for r in waiting.collect()) == list(range(185, 200))
 
 
+def test_a_small_batch_is_written_as_few_files(spark, tmp_path):
+    # Made-up orders, one a minute, each paid after 30 s.
+    rows = [(2 * k, k, "create", None, 60 * k) for k in range(1, 200)] + [(2 * k + 1, k, "pay", "t", 60 * k + 30) for k in range(1, 200)]
+    spark.createDataFrame(rows, ORDER_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    paths = [str(tmp_path / name) for name in ("paid", "late", "dropped", "ck")]
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        start_order_outcomes(file_feed(spark, str(tmp_path / "landing"), ORDER_SCHEMA), *paths).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    paid = read_batches(spark, paths[0])
+    assert paid.count() == 198 and len(paid.inputFiles()) == 1      # the clock stands at the last payment
+
+
 def test_a_creation_held_back_is_settled_by_its_later_payment(spark):
     events = "seq bigint, order_id bigint, event_type string, event_time bigint, feed string"
     rows = [(1, 1, "create", 100, "order_log"), (2, 2, "create", 100, "order_log"), (3, 1, "create", None, "order_log"),
