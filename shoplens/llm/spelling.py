@@ -5,6 +5,9 @@ without a branch are one edge, so a node has at most one edge for each letter an
 steps.  A frontier of states ``(word, position, node, edits)`` starts with every word at the root
 and is joined with the nodes level by level.  States that end at a word after exactly one
 inserted, deleted or replaced letter are its neighbours.
+
+Two such words share the first half of either or the last half.  So every word is also read backwards, in a trie of its own, and
+an edit is only tried in the second half of a reading, where few branches are left.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ from shoplens.llm.common import stored
 LEAST_LETTERS, LEAST_USES = 6, 5
 # A word follows its commonest neighbour if that is so many times as common.
 TIMES = 5
-ROOT = 0
+# Where words and words read backwards start.
+ROOT, BACK = 0, 1 << 40
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -28,7 +32,8 @@ def words_of(texts: DataFrame, least: int = LEAST_LETTERS) -> DataFrame:
     """One row for each word of ``text`` of at least ``least`` letters, capitals A to Z made small."""
     found = F.regexp_extract_all("text", F.lit(f"[A-Za-zÀ-ÿ]{{{least},}}"), F.lit(0))
     return (texts.select(*[c for c in texts.columns if c not in ("text", "word")], F.explode(found).alias("word"))
-            .withColumn("word", F.translate("word", CAPITALS, SMALL)))
+            .withColumn("word", F.when(F.octet_length("word") == F.length("word"), F.lower("word"))
+                        .otherwise(F.translate("word", CAPITALS, SMALL))))     # slower, but leaves other capitals alone
 
 
 def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,7 +41,7 @@ def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names, rows = ["own", "node", "depth", "letter"], []
     for batch in batches:
         for own, word in zip(batch["own"].to_pylist(), batch["word"].to_pylist()):
-            node = ROOT
+            node = ROOT if own >= 0 else BACK
             for depth, letter in enumerate(word, 1):
                 node = (node ^ ord(letter)) * 0x9E3779B97F4A7C15 + depth & 0xFFFFFFFFFFFFFFFF
                 node ^= node >> 31
@@ -57,7 +62,7 @@ def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
              .agg(F.sort_array(F.collect_list(F.struct("depth", "node", "ends"))).alias("steps")))
     # Each step of a word is an edge from the node before it.
     edges = steps.join(words, "own").select("word", F.explode(F.expr(f"""
-        transform(steps, (s, i) -> struct(if(i = 0, {ROOT}L, get(steps, i - 1).node) as node, s.node as child, s.ends as ends,
+        transform(steps, (s, i) -> struct(if(i = 0, if(own < 0, {BACK}L, {ROOT}L), get(steps, i - 1).node) as node, s.node as child, s.ends as ends,
             int(if(i = 0, 0, get(steps, i - 1).depth)) as start, int(s.depth) as stop))""")).alias("e")).select(
         "e.node", "e.child", "e.ends", F.expr("substring(word, e.start + 1, e.stop - e.start)").alias("label")).distinct()
     edges = stored(edges, "edges")
@@ -70,13 +75,18 @@ def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stored(nodes, "nodes"), homes
 
 
-# The edges a state can take: with its edit made, only the one that goes on with the word's next letter.
-EDGES = "if(edits = 0, edges, array(get(edges, instr(letters, substring(word, position + 1, 1)) - 1)))"
+# Edges that reach into the second half of a word, where its edit may be.
+LATE = "position + length(e.label) > length(word) div 2"
+# The edges a state can take: the one that goes on with the word's next letter, and others while the edit can be made.
+EDGES = f"""
+concat(array(get(edges, instr(letters, substring(word, position + 1, 1)) - 1)),
+       if(edits = 0, filter(edges, e -> {LATE} and left(e.label, 1) <> substring(word, position + 1, 1)), array()))
+"""
 # A state's next states over one edge.  As long as a word agrees with the labels it has no edit yet; the first
 # letter that differs is where the edit must be, so each neighbour is reached by few ways.
-STEP = """
+STEP = f"""
 case when startswith(rest, e.label) then array(named_struct('position', position + length(e.label), 'edits', edits))
-     when edits = 0 then transform(
+     when edits = 0 and {LATE} then transform(
        filter(array(-1, 0, 1), more -> length(rest) >= length(e.label) + more
               and if(length(e.label) = 1, more < 1 or substring(rest, 2, 1) = e.label,
                      levenshtein(left(rest, length(e.label) + more), e.label, 1) = 1)),
@@ -86,9 +96,11 @@ case when startswith(rest, e.label) then array(named_struct('position', position
 
 def neighbours(words: DataFrame) -> DataFrame:
     """``own, near``: the words of ``words (own, word)`` that differ by exactly one letter."""
-    nodes, homes = trie(words)
-    states = words.select("own", "word", F.lit(0).alias("position"), F.lit(ROOT).cast("bigint").alias("node"), F.lit(0).alias("edits"))
-    found, level = [], F.broadcast(nodes.filter(F.col("node") == ROOT))     # one row, at most an edge for each letter
+    both = words.select("own", "word").union(words.select(-1 - F.col("own"), F.reverse("word")))
+    nodes, homes = trie(both)
+    root = F.when(F.col("own") < 0, F.lit(BACK)).otherwise(F.lit(ROOT)).cast("bigint")
+    states = both.select("own", "word", F.lit(0).alias("position"), root.alias("node"), F.lit(0).alias("edits"))
+    found, level = [], F.broadcast(nodes.filter(F.col("node").isin(ROOT, BACK)))     # two rows, at most an edge for each letter
     while True:
         over = states.join(level, "node").select(
             "own", "word", "position", "edits", F.expr("substring(word, position + 1)").alias("rest"), F.explode(F.expr(EDGES)).alias("e"))
@@ -105,7 +117,8 @@ def neighbours(words: DataFrame) -> DataFrame:
     ends = found[0]
     for more in found[1:]:
         ends = ends.unionByName(more)
-    return ends.distinct().join(homes.withColumnRenamed("own", "near"), "node").select("own", "near")
+    pairs = ends.join(homes.withColumnRenamed("own", "near"), "node")
+    return pairs.select(*[F.when(F.col(c) < 0, -1 - F.col(c)).otherwise(F.col(c)).alias(c) for c in ("own", "near")]).distinct()
 
 
 def variant_groups(words: DataFrame, least_uses: int = LEAST_USES, times: int = TIMES) -> DataFrame:

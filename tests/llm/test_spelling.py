@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+from shoplens.llm import spelling
 from shoplens.llm.spelling import variant_groups, words_of
 
 
@@ -67,3 +68,21 @@ def test_words_are_whole_runs_of_letters(spark):
     want = Counter("".join(c.lower() if "A" <= c <= "Z" else c for c in w)
                    for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t or "") if len(w) >= 6)
     assert got == want
+
+
+def test_first_letters_are_not_all_tried(spark, monkeypatch):
+    # Made-up words that differ in many places: an edit of the first letters must not be tried against every branch.
+    rng = random.Random(4)
+    words = sorted({"".join(rng.choice("abcdefghij") for _ in range(10)) for _ in range(2000)})
+    sizes, keep = [], spelling.stored
+
+    def counted(df, purpose):
+        kept = keep(df, purpose)
+        if purpose == "frontier":
+            sizes.append(kept.count())
+        return kept
+    monkeypatch.setattr(spelling, "stored", counted)
+    rows = spark.createDataFrame(list(enumerate(words)), "own bigint, word string")
+    assert sorted(map(tuple, spelling.neighbours(rows).collect())) == sorted(
+        (i, j) for i, a in enumerate(words) for j, b in enumerate(words) if a[:5] == b[:5] or a[5:] == b[5:] if one_edit(a, b))
+    assert max(sizes) < 4 * len(words)
